@@ -56,9 +56,11 @@ def validate_ip_ranges(ranges: DataFrame) -> DataFrame:
     w = Window.partitionBy("lang", "block").orderBy("ip_start", "ip_end")
     prev_end = F.max("ip_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     next_start = F.lead("ip_start").over(w)
-    flagged = blocks.where(
-        F.coalesce(prev_end >= F.col("ip_start"), F.lit(False)) | F.coalesce(next_start <= F.col("ip_end"), F.lit(False))
+    marked = blocks.select(
+        "lang", "ip_start", "ip_end",
+        (F.coalesce(prev_end >= F.col("ip_start"), F.lit(False)) | F.coalesce(next_start <= F.col("ip_end"), F.lit(False))).alias("_o"),
     )
+    flagged = marked.where("_o")
     overlap = flagged.select("lang", "ip_start", "ip_end", F.lit("overlap").alias("problem")).distinct()
     return inverted.unionByName(outside).unionByName(overlap)
 

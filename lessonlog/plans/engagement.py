@@ -23,13 +23,6 @@ SELECT dt, CAST(count(DISTINCT uid) AS BIGINT) AS completers
 FROM user_behavior WHERE {_COMPLETED} GROUP BY dt
 """
 
-COURSE_STUDY_BACKFILL_SQL = f"""
-SELECT CAST(count(DISTINCT uid) FILTER (WHERE event_key = 'startVideo') AS BIGINT) AS watch_video_count,
-       CAST(count(DISTINCT uid) FILTER (WHERE {_COMPLETED}) AS BIGINT) AS complete_video_count,
-       dt
-FROM user_behavior WHERE event_key = 'startVideo' OR ({_COMPLETED}) GROUP BY dt
-"""
-
 VIDEO_COMPLETION_RATE_DAILY_SQL = f"""
 WITH c AS (
   SELECT dt, CAST(count(DISTINCT uid) FILTER (WHERE event_key = 'startVideo') AS BIGINT) AS viewers,
