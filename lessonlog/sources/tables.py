@@ -60,3 +60,19 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:") :]
     return os.path.join(root, "lessonlog", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint()`` has a folder: the session's ``spark.checkpoint.dir``.
+
+    Where the setting is unset and Spark runs locally, a folder from
+    ``work_dir`` is used; on a cluster an unset setting is an error.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    target = configured or work_dir(spark, "checkpoints")
+    sc.setCheckpointDir(target)
+    return sc.getCheckpointDir()
