@@ -23,14 +23,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(value: Column | str) -> Column:
+    """The line without trailing tabs."""
+    return F.rtrim(_col(value), F.lit("\t"))
+
+
 def log_fields(value: Column | str) -> Column:
-    """The fields of a line: trailing tabs removed, then split on every tab."""
-    return F.split(F.rtrim(_col(value), F.lit("\t")), "\t", -1)
+    """The fields of a line: trailing tabs removed, then split on every tab.
+
+    Use it in a projection and read fields from the resulting array column;
+    row filters should use the cheaper ``is_valid_line`` and ``nth_field``,
+    because Spark pushes filters below projections by repeating their
+    expressions, which would repeat the split.
+    """
+    return F.split(trimmed(value), "\t", -1)
 
 
 def field_count(value: Column | str) -> Column:
-    """Number of fields after removing trailing tabs; NULL for a NULL line."""
-    return F.size(log_fields(value))
+    """Number of fields after removing trailing tabs (tabs + 1); NULL for a NULL line.
+
+    Counted from string lengths, without building the field array.
+    """
+    t = trimmed(value)
+    return F.length(t) - F.length(F.replace(t, F.lit("\t"), F.lit(""))) + 1
 
 
 def is_valid_line(value: Column | str) -> Column:
@@ -38,6 +53,14 @@ def is_valid_line(value: Column | str) -> Column:
     return F.coalesce(field_count(value) == FIELD_COUNT, F.lit(False))
 
 
+def nth_field(value: Column | str, position: int) -> Column:
+    """Field at a zero-based position of a line, taken without splitting the whole line."""
+    t = trimmed(value)
+    if position == 0:
+        return F.substring_index(t, "\t", 1)
+    return F.substring_index(F.substring_index(t, "\t", position + 1), "\t", -1)
+
+
 def field(fields: Column | str, position: int) -> Column:
     """Field at a zero-based position, NULL when the array is shorter."""
     return F.get(_col(fields), position)

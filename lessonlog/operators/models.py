@@ -8,6 +8,7 @@ jobs, so both scale with the number of users.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -27,39 +28,36 @@ CATEGORIES = ["channel", "app_version", "os"]
 MISSING = "(none)"
 
 
-def _most_frequent(df: DataFrame, column: str) -> DataFrame:
-    counts = df.groupBy("uid", column).agg(F.count(F.lit(1)).alias("_n"))
-    value = F.when(F.coalesce(F.col(column), F.lit("")) == "", F.lit(MISSING)).otherwise(F.col(column))
-    top = counts.groupBy("uid").agg(F.max(F.struct("_n", value.alias("v"))).alias("_t"))
-    return top.select("uid", F.col("_t.v").alias(column))
-
-
 def user_features(df: DataFrame, exclude_orders: bool = True) -> DataFrame:
-    """uid plus numeric activity features and the most frequent channel, app version and OS."""
+    """uid plus numeric activity features and the user's channel, app version and OS.
+
+    A user seen with several values of a category gets the greatest one.
+    """
     rows = df.where(~F.coalesce(F.col("event_key").isin(ORDER_KEYS), F.lit(False))) if exclude_orders else df
-    counts = rows.groupBy("uid").agg(
+    def category(c: str):
+        return F.when(F.coalesce(F.col(c), F.lit("")) == "", F.lit(MISSING)).otherwise(F.col(c))
+
+    return rows.groupBy("uid").agg(
         *[F.sum(F.when(key_is(k), 1).otherwise(0)).cast("double").alias(f"n_{k}") for k in COUNT_KEYS],
         F.countDistinct("dt").cast("double").alias("active_days"),
         F.sum(F.when(is_completed_video(), 1).otherwise(0)).cast("double").alias("completed_videos"),
         F.count(F.lit(1)).cast("double").alias("events"),
+        *[F.max(category(c)).alias(c) for c in CATEGORIES],
     )
-    out = counts
-    for c in CATEGORIES:
-        out = out.join(_most_frequent(rows, c), "uid")
-    return out
 
 
 NUMERIC = [f"n_{k}" for k in COUNT_KEYS] + ["active_days", "completed_videos", "events"]
 
 
-def _assembler_stages(scale: bool):
+def _assembler_stages(scale: bool = True):
     stages = []
     for c in CATEGORIES:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_oh" for c in CATEGORIES]))
     logs = [f"log_{c}" for c in NUMERIC]
-    stages.append(VectorAssembler(inputCols=logs + [f"{c}_oh" for c in CATEGORIES], outputCol="raw"))
-    stages.append(StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True))
+    stages.append(VectorAssembler(inputCols=logs + [f"{c}_oh" for c in CATEGORIES], outputCol="raw" if scale else "features"))
+    if scale:
+        stages.append(StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True))
     return stages
 
 
@@ -69,35 +67,47 @@ def _with_logs(df: DataFrame) -> DataFrame:
     return df
 
 
-def order_propensity(df: DataFrame, model_path: str | None = None, test_mod: int = 5):
+def order_propensity(df: DataFrame, out_dir: str, test_mod: int = 5):
     """Fit a logistic regression on users with uid mod 5 != 0 and score everyone.
 
-    Returns (scores, test_auc): scores has uid, label, in_test, score; the
-    area under the ROC curve is measured on the held-out users (uid mod 5 = 0).
+    The fitted pipeline is saved to ``out_dir/model`` and the scores to
+    ``out_dir/scores``. Returns (scores, test_auc): scores has uid, label,
+    in_test, score, read back from ``out_dir/scores``; the area under the ROC
+    curve is measured on the held-out users (uid mod 5 = 0).
     """
     labels = df.groupBy("uid").agg(F.max(F.when(key_is("completeOrder"), 1).otherwise(0)).cast("int").alias("label"))
     feats = _with_logs(user_features(df))
     data = labels.join(feats, "uid", "left").fillna(0.0, subset=NUMERIC).fillna(MISSING, subset=CATEGORIES)
     data = _with_logs(data.drop(*[f"log_{c}" for c in NUMERIC]))
-    data = data.withColumn("in_test", (F.col("uid") % test_mod) == 0)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    model = Pipeline(stages=[*_assembler_stages(True), lr]).fit(data.where(~F.col("in_test")))
-    if model_path:
-        model.write().overwrite().save(model_path)
+    data = data.withColumn("in_test", (F.col("uid") % test_mod) == 0).persist(StorageLevel.MEMORY_AND_DISK)
+    # Logistic regression standardizes features itself, so no scaler stage.
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01)
+    model = Pipeline(stages=[*_assembler_stages(scale=False), lr]).fit(data.where(~F.col("in_test")))
+    model.write().overwrite().save(f"{out_dir}/model")
     scored = model.transform(data).select(
         "uid", "label", "in_test", vector_to_array("probability")[1].alias("score"), "rawPrediction"
     )
     test = scored.where("in_test")
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test) if test.select("label").distinct().count() == 2 else None
-    return scored.drop("rawPrediction"), auc
+    labels_seen = test.agg(F.min("label"), F.max("label")).first()
+    auc = None
+    if labels_seen[0] != labels_seen[1]:
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
+    scored.drop("rawPrediction").write.mode("overwrite").parquet(f"{out_dir}/scores")
+    data.unpersist()
+    return df.sparkSession.read.parquet(f"{out_dir}/scores"), auc
 
 
-def user_segments(df: DataFrame, k: int = 5, seed: int = 7, model_path: str | None = None) -> DataFrame:
-    """uid, segment and the profile features, clustered with k-means on scaled log features."""
-    feats = _with_logs(user_features(df, exclude_orders=False))
+def user_segments(df: DataFrame, out_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
+    """uid, segment and the profile features, clustered with k-means on scaled log features.
+
+    The fitted pipeline is saved to ``out_dir/model`` and the segments to
+    ``out_dir/segments``, which is what is returned.
+    """
+    feats = _with_logs(user_features(df, exclude_orders=False)).persist(StorageLevel.MEMORY_AND_DISK)
     km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed)
     model = Pipeline(stages=[*_assembler_stages(True), km]).fit(feats)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    out = model.transform(feats)
-    return out.select("uid", F.col("segment").cast("int"), *NUMERIC, *CATEGORIES)
+    model.write().overwrite().save(f"{out_dir}/model")
+    out = model.transform(feats).select("uid", F.col("segment").cast("int"), *NUMERIC, *CATEGORIES)
+    out.write.mode("overwrite").parquet(f"{out_dir}/segments")
+    feats.unpersist()
+    return df.sparkSession.read.parquet(f"{out_dir}/segments")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlog.functions.fields import event_time_value, log_fields
+from lessonlog.functions.fields import event_time_value, is_valid_line, nth_field
 from lessonlog.operators.sequences import with_previous
-from lessonlog.schema import EVENT_TIME, FIELD_COUNT
+from lessonlog.schema import EVENT_TIME
 
 
 def batch_offset_ranges(messages: DataFrame) -> DataFrame:
@@ -63,8 +63,7 @@ def offset_gap_report(messages: DataFrame, chunk: int = 1 << 20) -> DataFrame:
 
 def message_lag_report(messages: DataFrame) -> DataFrame:
     """topic, part_id, arrival_day, messages, parsed, avg_lag_seconds, max_lag_seconds."""
-    f = log_fields("value")
-    t = F.when(F.size(f) == FIELD_COUNT, event_time_value(F.get(f, EVENT_TIME)))
+    t = F.when(is_valid_line("value"), event_time_value(nth_field("value", EVENT_TIME)))
     arrival = F.date_from_unix_date(F.floor(F.unix_micros("msg_time") / 86_400_000_000).cast("int"))
     lag = F.unix_micros("msg_time") / 1e6 - t
     rows = messages.select("topic", "part_id", arrival.alias("arrival_day"), t.alias("_t"), lag.alias("_lag"))

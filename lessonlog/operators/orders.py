@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonlog.functions.dates import day_text, local_day, parse_day
-from lessonlog.functions.fields import event_time_value, log_fields
+from lessonlog.functions.fields import event_time_value, is_valid_line, nth_field
 from lessonlog.operators.geo import with_region
 from lessonlog.operators.predicates import key_is
-from lessonlog.schema import EVENT_KEY, EVENT_TIME, FIELD_COUNT, IP, OPEN_DAY_SECONDS
+from lessonlog.schema import EVENT_KEY, EVENT_TIME, IP, OPEN_DAY_SECONDS
 
 
 def order_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -19,10 +19,9 @@ def order_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     Copies of a message at other offsets stay: each counts as an order.
     """
     keep = keep if keep is not None else ["topic", "part_id", "msg_offset"]
-    f = messages.select(*keep, log_fields("value").alias("_f")).where(
-        (F.size("_f") == FIELD_COUNT) & (F.get(F.col("_f"), EVENT_KEY) == "completeOrder")
-    )
-    timed = f.select(*keep, event_time_value(F.get(F.col("_f"), EVENT_TIME)).alias("event_time"), F.get(F.col("_f"), IP).alias("ip"))
+    v = F.col("value")
+    orders = messages.where(is_valid_line(v) & (nth_field(v, EVENT_KEY) == "completeOrder"))
+    timed = orders.select(*keep, event_time_value(nth_field(v, EVENT_TIME)).alias("event_time"), nth_field(v, IP).alias("ip"))
     return timed.where(F.col("event_time").isNotNull())
 
 

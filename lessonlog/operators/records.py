@@ -53,14 +53,14 @@ def parse_events(df: DataFrame, value: str = "value", keep: list[str] | None = N
     it, so the split is not repeated per field.
     """
     keep = keep or []
-    valid = df.select(*keep, log_fields(value).alias("_fields")).where(F.size("_fields") == FIELD_COUNT)
+    valid = df.where(is_valid_line(value)).select(*keep, log_fields(value).alias("_fields"))
     return valid.select(*typed_fields(F.col("_fields")), *keep)
 
 
 def clean_lines(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Valid lines rejoined with the phone masked and line feeds removed from the user name."""
     keep = keep or []
-    valid = df.select(*keep, log_fields(value).alias("_fields")).where(F.size("_fields") == FIELD_COUNT)
+    valid = df.where(is_valid_line(value)).select(*keep, log_fields(value).alias("_fields"))
     return valid.select(*keep, clean_fields_line(F.col("_fields")).alias("line"))
 
 
@@ -72,11 +72,13 @@ def repair_lines(df: DataFrame, value: str = "value") -> DataFrame:
     """
     from lessonlog.functions.masking import repair_username
 
-    fields = log_fields(value)
+    cols = [c for c in df.columns if c != value]
+    split = df.select(*cols, value, F.when(is_valid_line(value), log_fields(value)).alias("_f"))
     repaired = F.concat_ws(
         "\t",
-        F.get(fields, 0),
-        repair_username(F.get(fields, 1)),
-        F.slice(fields, 3, FIELD_COUNT - 2),
+        F.get(F.col("_f"), 0),
+        repair_username(F.get(F.col("_f"), 1)),
+        F.slice(F.col("_f"), 3, FIELD_COUNT - 2),
     )
-    return df.withColumn(value, F.when(is_valid_line(value), repaired).otherwise(F.col(value)))
+    out = F.when(F.col("_f").isNotNull(), repaired).otherwise(F.col(value))
+    return split.select(*[out.alias(value) if c == value else F.col(c) for c in df.columns])

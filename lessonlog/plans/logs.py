@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lessonlog.functions.dates import day_text, utc_day
-from lessonlog.functions.masking import mask_phone
-from lessonlog.operators.records import clean_lines, parse_events as parse_lines, quarantine_invalid_lines as rejected
+from lessonlog.functions.fields import is_valid_line, log_fields, nth_field, strict_long
+from lessonlog.functions.masking import mask_phone, repair_username
+from lessonlog.operators.records import clean_lines, parse_events as parse_lines, quarantine_invalid_lines as rejected, typed_fields
 from lessonlog.plans.common import behavior, log_lines
-from lessonlog.schema import BEHAVIOR_COLUMNS, EVENT_FIELDS, MAX_EVENT_TIME
+from lessonlog.schema import BEHAVIOR_COLUMNS, EVENT_FIELDS, EVENT_TIME, MAX_EVENT_TIME
 from lessonlog.sources.tables import read_event_log, work_dir, write_lines
 from lessonlog.sources.warehouse import read_back, write_day_partitions
 
@@ -123,10 +124,22 @@ def cleaned_events(lines: DataFrame) -> DataFrame:
 
     A line is usable when its event time lies in 0 .. 9999-12-31 23:59:59 UTC.
     """
-    cleaned = clean_lines(lines, keep=["log_file", "line_no"]).withColumnRenamed("line", "value")
-    typed = parse_lines(cleaned, keep=["log_file", "line_no"])
-    usable = F.coalesce(F.col("event_time").between(0, MAX_EVENT_TIME), F.lit(False))
-    return typed.withColumn("dt", day_text(utc_day(F.col("event_time")))).withColumn("_usable", usable)
+    keep = ["log_file", "line_no"]
+    # The event time is the last field, which cleaning leaves alone: the usable
+    # test reads it from the raw line, so a filter on it stays cheap after pushdown.
+    raw_time = strict_long(nth_field("value", EVENT_TIME))
+    usable = F.coalesce(raw_time.between(0, MAX_EVENT_TIME), F.lit(False))
+    split = lines.where(is_valid_line("value")).select(*keep, usable.alias("_usable"), log_fields("value").alias("_f"))
+    edited = split.select(
+        *keep,
+        "_usable",
+        F.concat(
+            F.slice("_f", 1, 1), F.array(repair_username(F.get(F.col("_f"), 1))), F.slice("_f", 3, 7),
+            F.array(mask_phone(F.get(F.col("_f"), 9))), F.slice("_f", 11, 7),
+        ).alias("_f"),
+    )
+    typed = edited.select(*typed_fields(F.col("_f")), *keep, "_usable")
+    return typed.withColumn("dt", day_text(utc_day(F.col("event_time"))))
 
 
 def load_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> None:

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 def order_propensity_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score each user's likelihood of completing an order; saves the model and its test AUC."""
     root = model_dir or work_dir(spark, "order_propensity")
-    scores, auc = models.order_propensity(behavior(spark, base_dir), f"{root}/model")
+    scores, auc = models.order_propensity(behavior(spark, base_dir), root)
     spark.createDataFrame([(json.dumps({"test_auc": auc}),)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/metrics")
     log.info("order propensity test AUC: %s", auc)
     return scores
@@ -26,7 +26,7 @@ def order_propensity_model(spark: SparkSession, base_dir: str, model_dir: str |
 def user_segments(spark: SparkSession, base_dir: str, k: int = 5, model_dir: str | None = None) -> DataFrame:
     """Users clustered into behaviour segments from their activity profile."""
     root = model_dir or work_dir(spark, "user_segments")
-    return models.user_segments(behavior(spark, base_dir), k, model_path=f"{root}/model")
+    return models.user_segments(behavior(spark, base_dir), root, k)
 
 
 def shared_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ state expires with event-time timeouts, so it stays bounded.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -17,6 +19,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from lessonlog.schema import EVENT_TOPIC
 from lessonlog.streaming.events import parsed_messages
 
+# The pandas functions below run in Python workers. Pickling this module's
+# functions by value ships their code with the query, so executors do not need
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEDUP_KEYS = ["topic", "part_id", "msg_key", "value"]
 DEDUP_OUT = "topic string, part_id int, msg_offset long, msg_key string, value string"
 
@@ -32,13 +39,30 @@ def _ms(ts) -> int:
     return int(pd.Timestamp(ts).value // 1_000_000)
 
 
+def first_arrivals(stream: DataFrame, retention: str = "31 days") -> DataFrame:
+    """Messages without producer retries: the first copy to arrive of equal (topic, part_id, msg_key, value).
+
+    Spark's own de-duplication, kept in the JVM state store. A key is kept
+    until the arrival-time watermark (``msg_time`` minus ``retention``) passes
+    its first arrival plus ``retention``. The first copy to arrive is the one
+    with the smallest offset whenever a partition's messages arrive in offset
+    order, as Kafka delivers them; use ``first_copies`` for a source that
+    may deliver them out of order.
+    """
+    timed = stream.withWatermark("msg_time", retention)
+    deduped = timed.dropDuplicatesWithinWatermark(DEDUP_KEYS)
+    return deduped.select("topic", "part_id", "msg_offset", "msg_key", "value")
+
+
 def first_copies(stream: DataFrame, retention: str = "31 days") -> DataFrame:
     """Messages without producer retries: of equal (topic, part_id, msg_key, value), the smallest offset.
 
     A key is remembered until ``retention`` of arrival time (``msg_time``)
     has passed its last copy; a copy arriving later than that passes again.
     Copies within one batch are compared directly, so the smallest offset of
-    the batch is the one kept.
+    the batch is the one kept even when a source delivers a partition out of
+    offset order. Each key costs one pandas call per batch it appears in,
+    which makes this slower than ``first_arrivals``.
     """
     retention_ms = _seconds(retention) * 1000
 

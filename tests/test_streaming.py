@@ -135,16 +135,28 @@ def test_daily_viewers_restart_equals_one_pass(spark, sf001, landed, scratch_dir
     assert rows(many.read("viewers"), ["dt", "viewers"]) == rows(one.read("viewers"), ["dt", "viewers"])
 
 
-def test_dedup_across_batches(spark, sf001, landed, scratch_dir):
+@pytest.mark.parametrize("operator", [stateful.first_arrivals, stateful.first_copies])
+def test_dedup_across_batches(spark, sf001, landed, scratch_dir, operator):
     src = message_stream(spark, stage(landed, PARTS, os.path.join(scratch_dir, "land")), 1)
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    q = stateful.first_copies(src).writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
+    q = operator(src).writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
     q.trigger(availableNow=True).start().awaitTermination()
     got = rows(spark.read.parquet(out), ["topic", "part_id", "msg_offset"])
     expected = rows(first_copies(read_table(spark, sf001, "behavior_messages")), ["topic", "part_id", "msg_offset"])
     assert got == expected
 
 
+def test_exact_dedup_with_out_of_order_delivery(spark, data_root, scratch_dir):
+    # The odd message table lists each partition's messages out of offset order.
+    base = os.path.join(data_root, "odd")
+    src = message_stream(spark, base.rstrip("/") + "/behavior_messages.parque[t]")
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    q = stateful.first_copies(src).writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
+    q.trigger(availableNow=True).start().awaitTermination()
+    got = rows(spark.read.parquet(out), ["topic", "part_id", "msg_offset"])
+    assert got == rows(first_copies(read_table(spark, base, "behavior_messages")), ["topic", "part_id", "msg_offset"])
+
+
 def test_sessions_across_batches(spark, sf001, landed, scratch_dir):
     src = message_stream(spark, stage(landed, PARTS, os.path.join(scratch_dir, "land")), 1)
     got = drain_sessions(stateful.user_sessions(src, lateness="3650 days"), os.path.join(scratch_dir, "s"))

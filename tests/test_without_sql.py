@@ -111,7 +111,7 @@ def test_identity_groups_chain(spark):
 def test_order_propensity_auc(spark, sf001, scratch_dir):
     from lessonlog.operators.models import order_propensity
 
-    scores, auc = order_propensity(behavior(spark, sf001), os.path.join(scratch_dir, "model"))
+    scores, auc = order_propensity(behavior(spark, sf001), scratch_dir)
     assert auc is not None and auc >= 0.65
     rows = scores.collect()
     assert len({r.uid for r in rows}) == len(rows)
