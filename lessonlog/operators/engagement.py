@@ -32,6 +32,39 @@ def distinct_users_by(df: DataFrame, groups: list[str], conditions: dict[str, Co
     return per_user.groupBy(*groups).agg(*[F.sum(name).cast("bigint").alias(name) for name in conditions])
 
 
+def filter_day(df: DataFrame, day: str) -> DataFrame:
+    """Rows of one day partition; ``day`` is compared as text, so the partition is pruned."""
+    return df.where(F.col("dt") == F.lit(day))
+
+
+def filter_event(df: DataFrame, key: str) -> DataFrame:
+    """Rows of one event key, matched exactly (case-sensitive, no trimming)."""
+    return df.where(key_is(key))
+
+
+def filter_completed_videos(df: DataFrame) -> DataFrame:
+    """'endVideo' rows watched for at least the video length (all three values present)."""
+    return df.where(is_completed_video())
+
+
+def stack_daily_metrics(viewers: DataFrame, completers: DataFrame) -> DataFrame:
+    """Viewer and completer counts stacked as (watch_video_count, complete_video_count, dt) rows.
+
+    Each side is padded with 0 for the other metric; duplicates are kept.
+    """
+    a = viewers.select(F.col("viewers").alias("watch_video_count"), F.lit(0).cast("bigint").alias("complete_video_count"), "dt")
+    b = completers.select(F.lit(0).cast("bigint").alias("watch_video_count"), F.col("completers").alias("complete_video_count"), "dt")
+    return a.unionByName(b)
+
+
+def merge_daily_metrics(stacked: DataFrame) -> DataFrame:
+    """One row per day from stacked metric rows: the sums of both counts."""
+    return stacked.groupBy("dt").agg(
+        F.sum("watch_video_count").cast("bigint").alias("watch_video_count"),
+        F.sum("complete_video_count").cast("bigint").alias("complete_video_count"),
+    ).select("watch_video_count", "complete_video_count", "dt")
+
+
 def daily_viewers(df: DataFrame) -> DataFrame:
     """dt, viewers: distinct users with a 'startVideo' row, per day partition."""
     return df.where(key_is("startVideo")).groupBy("dt").agg(F.countDistinct("uid").alias("viewers"))
@@ -43,9 +76,14 @@ def daily_completers(df: DataFrame) -> DataFrame:
 
 
 def course_study_counts(df: DataFrame) -> DataFrame:
-    """watch_video_count, complete_video_count, dt for every day with either above 0."""
+    """watch_video_count, complete_video_count, dt for every day with either above 0.
+
+    Equal to ``merge_daily_metrics(stack_daily_metrics(daily_viewers, daily_completers))``
+    but reads the table once instead of twice.
+    """
+    videos = df.where(F.col("event_key").isin("startVideo", "endVideo"))
     counts = distinct_users_by(
-        df, ["dt"], {"watch_video_count": key_is("startVideo"), "complete_video_count": is_completed_video()}
+        videos, ["dt"], {"watch_video_count": key_is("startVideo"), "complete_video_count": is_completed_video()}
     )
     return counts.select("watch_video_count", "complete_video_count", "dt")
 

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def key_is(key: str) -> Column:
-    """``event_key`` equals ``key`` exactly (case-sensitive, no trimming); false for NULL."""
-    return F.coalesce(F.col("event_key") == F.lit(key), F.lit(False))
+    """``event_key`` equals ``key`` exactly (case-sensitive, no trimming); NULL for a NULL key.
+
+    Meant for ``where`` and ``when``, which treat NULL as false. A plain
+    comparison reaches the Parquet scan as a pushed filter.
+    """
+    return F.col("event_key") == F.lit(key)
 
 
 def watched_seconds() -> Column:
@@ -17,8 +21,12 @@ def watched_seconds() -> Column:
 
 
 def is_completed_video() -> Column:
-    """An 'endVideo' row watched for at least the video length, all three values present."""
-    return F.coalesce(key_is("endVideo") & (watched_seconds() >= F.col("video_length")), F.lit(False))
+    """An 'endVideo' row watched for at least the video length, all three values present.
+
+    Never NULL for an 'endVideo' row; like ``key_is`` it is meant for ``where`` and ``when``.
+    """
+    present = F.col("end_video_time").isNotNull() & F.col("start_video_time").isNotNull() & F.col("video_length").isNotNull()
+    return key_is("endVideo") & present & (watched_seconds() >= F.col("video_length"))
 
 
 def flag(c: Column) -> Column:

@@ -46,6 +46,16 @@ def typed_fields(fields: Column) -> list[Column]:
     return cols
 
 
+def format_events(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed events back to log lines: the 17 fields joined by tabs, numbers in plain decimal.
+
+    A NULL field becomes an empty field, so every line keeps 17 positions.
+    """
+    keep = keep or []
+    fields = [F.coalesce(F.col(n).cast("string"), F.lit("")) for n, _ in EVENT_FIELDS]
+    return df.select(*keep, F.concat_ws("\t", *fields).alias("line"))
+
+
 def parse_events(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Valid lines to typed events by position; ``keep`` columns are carried along.
 

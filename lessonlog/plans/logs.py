@@ -87,6 +87,37 @@ LOADED_SCHEMA = T.StructType(
 )
 
 
+FILTER_VALID_RECORDS_SQL = f"""
+SELECT log_file, line_no, value FROM behavior_log_lines WHERE len({_SPLIT}) = 17
+"""
+
+FORMAT_EVENTS_SQL = f"""
+WITH p AS (SELECT log_file, line_no, {_SPLIT} AS f FROM behavior_log_lines),
+t AS (SELECT {_typed_sql()}, log_file, line_no FROM p WHERE len(f) = 17)
+SELECT log_file, line_no, concat_ws(chr(9), coalesce(CAST(uid AS VARCHAR), ''), coalesce(username, ''), coalesce(gender, ''),
+  coalesce(CAST(user_level AS VARCHAR), ''), coalesce(CAST(user_flag AS VARCHAR), ''), coalesce(os, ''), coalesce(channel, ''),
+  coalesce(network, ''), coalesce(ip, ''), coalesce(phone, ''), coalesce(CAST(video_id AS VARCHAR), ''),
+  coalesce(CAST(video_length AS VARCHAR), ''), coalesce(CAST(start_video_time AS VARCHAR), ''),
+  coalesce(CAST(end_video_time AS VARCHAR), ''), coalesce(app_version, ''), coalesce(event_key, ''),
+  coalesce(CAST(event_time AS VARCHAR), '')) AS line
+FROM t
+"""
+
+
+def filter_valid_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw log lines of exactly 17 fields (after trailing tabs), unchanged."""
+    from lessonlog.operators.records import filter_valid_lines
+
+    return filter_valid_lines(log_lines(spark, base_dir)).select("log_file", "line_no", "value")
+
+
+def format_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid raw lines parsed and written back as canonical lines (numbers in plain decimal)."""
+    from lessonlog.operators.records import format_events as fmt
+
+    return fmt(parse_lines(log_lines(spark, base_dir), keep=["log_file", "line_no"]), keep=["log_file", "line_no"])
+
+
 def clean_event_log_files(spark: SparkSession, input_path: str, output_path: str, files: int | None = 3) -> None:
     """Clean a folder of raw log text into a new folder of masked lines.
 
@@ -95,15 +126,14 @@ def clean_event_log_files(spark: SparkSession, input_path: str, output_path: str
     phones, repairs user names and writes at most ``files`` files; fails if
     ``output_path`` exists.
     """
-    lines = spark.read.option("lineSep", "\n").text(input_path)
-    write_lines(clean_lines(lines), output_path, files)
+    write_lines(clean_lines(read_event_log(spark, input_path)), output_path, files)
 
 
 def clean_event_log(spark: SparkSession, base_dir: str, files: int = 3) -> DataFrame:
     """Cleaned log lines of the raw log table, written to a new folder and read back."""
     out = work_dir(spark, "clean_event_log")
     write_lines(clean_lines(log_lines(spark, base_dir)), out, files)
-    return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
+    return read_event_log(spark, out).select(F.col("value").alias("line"))
 
 
 def parse_events(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lessonlog.operators import orders as ops
 from lessonlog.plans.common import behavior, ip_ranges, messages
-from lessonlog.plans.sqlparts import ip_number_sql, order_counts_sql, region_join_sql, utc_day_sql
+from lessonlog.plans.sqlparts import ip_number_sql, order_counts_sql, order_messages_sql, region_join_sql, utc_day_sql
 from lessonlog.schema import EVENT_TOPIC
 from lessonlog.sources.tables import read_table
 
@@ -39,6 +39,46 @@ WHERE day IS NOT NULL AND now.s - (day - DATE '1970-01-01') * 86400 < 172800
 """
 
 
+FILTER_COMPLETED_ORDERS_SQL = """
+WITH p AS (SELECT *, string_split(rtrim(value, chr(9)), chr(9)) AS f FROM behavior_messages),
+o AS (
+  SELECT topic, part_id, msg_offset,
+    CASE WHEN regexp_full_match(f[17], '[0-9]+') AND try_cast(f[17] AS BIGINT) <= 253402300799 THEN try_cast(f[17] AS BIGINT) END AS event_time,
+    f[9] AS ip
+  FROM p WHERE len(f) = 17 AND f[16] = 'completeOrder')
+SELECT * FROM o WHERE event_time IS NOT NULL
+"""
+
+KEY_BY_DAY_REGION_SQL = f"""
+WITH o AS ({order_messages_sql()})
+SELECT topic, part_id, msg_offset, strftime({utc_day_sql('t')}, '%Y-%m-%d') AS dt, coalesce(r.region, '未知') AS province
+FROM o {region_join_sql('r', ip_number_sql('o.ip'))}
+WHERE t IS NOT NULL AND t <= 253402300799
+"""
+
+DECODE_MESSAGES_SQL = """
+SELECT concat(topic, '-', CAST(part_id AS VARCHAR)) AS key, value AS text FROM behavior_messages
+"""
+
+
+def filter_completed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order messages of every topic: valid lines keyed 'completeOrder' with a usable event time."""
+    return ops.order_messages(messages(spark, base_dir)).select("topic", "part_id", "msg_offset", "event_time", "ip")
+
+
+def key_by_day_region(spark: SparkSession, base_dir: str, topic: str = EVENT_TOPIC, tz: str = "UTC") -> DataFrame:
+    """Each order message of ``topic`` with its calendar day and province."""
+    orders = ops.order_messages(messages(spark, base_dir).where(F.col("topic") == topic))
+    keyed = ops.key_by_day_region(orders, ip_ranges(spark, base_dir), tz)
+    return keyed.select("topic", "part_id", "msg_offset", "dt", "province")
+
+
+def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages as (key, text) pairs, the key naming the topic partition ('topic-part')."""
+    m = messages(spark, base_dir)
+    return m.select(F.concat_ws("-", "topic", F.col("part_id").cast("string")).alias("key"), F.col("value").alias("text"))
+
+
 def orders_by_day_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order events of the warehouse table per UTC day and CN province."""
     orders = ops.warehouse_orders(behavior(spark, base_dir))

@@ -94,3 +94,28 @@ SELECT CAST(count(DISTINCT uid) FILTER (WHERE event_key = 'startVideo') AS BIGIN
        dt
 FROM user_behavior, d WHERE dt = d.day AND (event_key = 'startVideo' OR ({_COMPLETED})) GROUP BY dt
 """
+
+
+STACK_DAILY_METRICS_SQL = f"""
+SELECT CAST(count(DISTINCT uid) AS BIGINT) AS watch_video_count, CAST(0 AS BIGINT) AS complete_video_count, dt
+FROM user_behavior WHERE event_key = 'startVideo' GROUP BY dt
+UNION ALL
+SELECT CAST(0 AS BIGINT), CAST(count(DISTINCT uid) AS BIGINT), dt FROM user_behavior WHERE {_COMPLETED} GROUP BY dt
+"""
+
+MERGE_DAILY_METRICS_SQL = COURSE_STUDY_BACKFILL_SQL
+
+
+def stack_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily viewers and daily completers stacked as report rows, each padded with 0."""
+    from lessonlog.operators import engagement as ops
+
+    df = behavior(spark, base_dir)
+    return ops.stack_daily_metrics(ops.daily_viewers(df), ops.daily_completers(df))
+
+
+def merge_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stacked daily metrics folded into one report row per day (two scans of the table)."""
+    from lessonlog.operators import engagement as ops
+
+    return ops.merge_daily_metrics(stack_daily_metrics(spark, base_dir))

@@ -22,22 +22,47 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     """Read log files as plain lines (``value``), no header, no quoting.
 
-    The CSV reader is not used because it pads short rows and unquotes fields.
+    Only a line feed ends a line, so a carriage return at the end of a line
+    stays part of its last field. The CSV reader is not used because it pads
+    short rows and unquotes fields.
     """
-    return spark.read.text(path)
+    return spark.read.option("lineSep", "\n").text(path)
+
+
+def compact_files(df: DataFrame, files: int | None = 3) -> DataFrame:
+    """At most ``files`` output partitions, merged without a shuffle (``coalesce``).
+
+    Coalescing also limits the last stage to ``files`` tasks; ``None`` keeps
+    the input partitioning, the right choice for large inputs.
+    """
+    return df if files is None else df.coalesce(files)
 
 
 def write_lines(df: DataFrame, path: str, files: int | None = 3, column: str = "line") -> None:
-    """Write one text line per row into a new folder; fails if the folder exists.
+    """Write one text line per row into a new folder; fails if the folder exists."""
+    out = compact_files(df.select(F.col(column).alias("value")), files)
+    out.write.mode("errorifexists").option("lineSep", "\n").text(path)
+
+
+write_event_log = write_lines
+
+
+def read_behavior_table(spark: SparkSession, name: str = "dwd.user_behavior") -> DataFrame:
+    """The behaviour table by its catalog name (Hive or in-memory catalog)."""
+    return spark.table(name)
+
+
+def overwrite_day_report(df: DataFrame, table: str) -> None:
+    """Replace the whole content of a catalog report table, creating it if absent.
 
-    ``files`` caps the number of output files with ``coalesce`` (no shuffle),
-    which also caps the parallelism of the last stage; pass ``None`` to keep
-    the input partitioning when the data is large.
+    Columns bind by position, as ``INSERT OVERWRITE`` does; an empty ``df``
+    leaves the table empty. Static overwrite is used so no stale rows stay.
     """
-    out = df.select(F.col(column).alias("value"))
-    if files is not None:
-        out = out.coalesce(files)
-    out.write.mode("errorifexists").text(path)
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        df.write.insertInto(table, overwrite=True)
+    else:
+        df.write.mode("overwrite").saveAsTable(table)
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
