@@ -146,6 +146,21 @@ def test_dedup_across_batches(spark, sf001, landed, scratch_dir, operator):
     assert got == expected
 
 
+def test_first_arrival_dedup_on_odd_messages_in_arrival_order(spark, data_root, scratch_dir):
+    # The odd table's rows are scrambled; a stream delivers each partition in arrival order.
+    from lessonlog.streaming.jobs import STREAM_DEDUP_MESSAGES_SQL
+    from tests.oracle import assert_same_rows, duckdb_result
+
+    base = os.path.join(data_root, "odd")
+    landed = os.path.join(scratch_dir, "landed")
+    msgs = read_table(spark, base, "behavior_messages")
+    msgs.orderBy("msg_time", "topic", "part_id", "msg_offset").coalesce(1).write.parquet(landed)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    q = stateful.first_arrivals(message_stream(spark, landed)).writeStream.format("parquet").option("path", out)
+    q.option("checkpointLocation", ck).trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(spark.read.parquet(out), duckdb_result(base, STREAM_DEDUP_MESSAGES_SQL))
+
+
 def test_exact_dedup_with_out_of_order_delivery(spark, data_root, scratch_dir):
     # The odd message table lists each partition's messages out of offset order.
     base = os.path.join(data_root, "odd")
