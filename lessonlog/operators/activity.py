@@ -190,3 +190,35 @@ def daily_volume_anomalies(df: DataFrame, z_limit: float = 3.0, min_days: int =
     return stats.withColumn("z_score", z).withColumn(
         "is_anomaly", F.coalesce(F.abs(F.col("z_score")) > z_limit, F.lit(False))
     )
+
+
+def unpaid_order_report(df: DataFrame, window: int = 86400, chunk_seconds: int = 3600) -> DataFrame:
+    """dt, visitors, unpaid, unpaid_share: order-page visitors with no order within ``window`` seconds.
+
+    A visitor of day dt is a user with an exact 'enterOrderPage' row that day;
+    the visit time is the first such row of the day. The visit is paid when
+    the user has an exact 'completeOrder' row at or after the visit time and
+    at most ``window`` seconds later. The next order after each visit is
+    found by scanning each user's visits and orders backwards in time in
+    hourly chunks, so no visit is paired with every order of its user.
+    """
+    from lessonlog.operators.sequences import with_running_last
+
+    timed = df.where(F.col("event_time").isNotNull())
+    visits = timed.where(key_is("enterOrderPage")).groupBy("uid", "dt").agg(F.min("event_time").alias("t"))
+    orders = timed.where(key_is("completeOrder")).select("uid", F.lit(None).cast("string").alias("dt"), F.col("event_time").alias("t")).distinct()
+    both = visits.withColumn("kind", F.lit(0)).unionByName(orders.withColumn("kind", F.lit(1)))
+    both = both.select(
+        "uid", "dt", "t", "kind",
+        (-F.col("t")).alias("_nt"), (-F.col("kind")).alias("_nk"),
+        F.when(F.col("kind") == 1, F.col("t")).alias("_order"),
+        F.floor(-F.col("t") / chunk_seconds).alias("_chunk"),
+    )
+    scanned = with_running_last(both, ["uid"], ["_nt", "_nk"], "_order", "_chunk", "next_order")
+    per_visit = scanned.where(F.col("kind") == 0).select(
+        "dt", (~F.coalesce(F.col("next_order") <= F.col("t") + window, F.lit(False))).alias("_unpaid")
+    )
+    agg = per_visit.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("visitors"), F.sum(F.col("_unpaid").cast("int")).cast("bigint").alias("unpaid")
+    )
+    return agg.withColumn("unpaid_share", F.col("unpaid") / F.col("visitors"))

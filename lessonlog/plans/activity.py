@@ -182,3 +182,22 @@ def suspicious_accounts(spark: SparkSession, base_dir: str, min_share: float = 0
 def daily_volume_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days whose event volume departs strongly from the previous week."""
     return ops.daily_volume_anomalies(behavior(spark, base_dir))
+
+
+UNPAID_ORDER_REPORT_SQL = """
+WITH v AS (
+  SELECT uid, dt, min(event_time) AS t FROM user_behavior
+  WHERE event_key = 'enterOrderPage' AND event_time IS NOT NULL GROUP BY uid, dt),
+p AS (
+  SELECT v.dt, EXISTS (SELECT 1 FROM user_behavior o WHERE o.uid = v.uid AND o.event_key = 'completeOrder'
+                         AND o.event_time BETWEEN v.t AND v.t + 86400) AS paid
+  FROM v)
+SELECT dt, CAST(count(*) AS BIGINT) AS visitors, CAST(count(*) FILTER (WHERE NOT paid) AS BIGINT) AS unpaid,
+  count(*) FILTER (WHERE NOT paid) / count(*) AS unpaid_share
+FROM p GROUP BY dt
+"""
+
+
+def unpaid_order_report(spark: SparkSession, base_dir: str, window: int = 86400) -> DataFrame:
+    """Order-page visitors per day who completed no order within ``window`` seconds of their visit."""
+    return ops.unpaid_order_report(behavior(spark, base_dir), window)

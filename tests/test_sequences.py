@@ -103,3 +103,27 @@ def test_journey_paths(spark, seed, chunk):
     df = spark.createDataFrame(rows, BEHAVIOR_SCHEMA)
     got = {r.path: r.journeys for r in user_journey_paths(df, chunk).collect()}
     assert got == brute_paths(rows)
+
+
+@pytest.mark.parametrize("chunk", [3600, 7, 10**9])
+def test_unpaid_orders_boundaries(spark, chunk):
+    from lessonlog.operators.activity import unpaid_order_report
+
+    def row(uid, key, t, dt):
+        return (uid, "u", "F", 1, 0, "ios", "auto", "4G", "1.1.1.1", "1", 1, 300, 0, 0, "1.0", key, t, dt)
+
+    # Made-up visits and orders around a one-hour window.
+    rows = [
+        row(1, "enterOrderPage", 1000, "d1"), row(1, "completeOrder", 1000, "d1"),        # order at the visit: paid
+        row(2, "enterOrderPage", 1000, "d1"), row(2, "completeOrder", 4600, "d1"),        # exactly the window: paid
+        row(3, "enterOrderPage", 1000, "d1"), row(3, "completeOrder", 4601, "d1"),        # one second late: unpaid
+        row(4, "enterOrderPage", 1000, "d1"), row(4, "completeOrder", 999, "d1"),         # order before: unpaid
+        row(5, "enterOrderPage", 2000, "d1"), row(5, "enterOrderPage", 1000, "d1"),
+        row(5, "completeOrder", 4000, "d1"),                                               # first visit counts: paid
+        row(6, "enterOrderPage", None, "d1"),                                              # no time: not a visitor
+        row(7, "enterOrderPage", 90000, "d2"), row(7, "enterOrderPage", 1000, "d1"),
+        row(7, "completeOrder", 90500, "d2"),                                              # d1 unpaid, d2 paid
+    ]
+    df = spark.createDataFrame(rows, BEHAVIOR_SCHEMA)
+    got = {r.dt: (r.visitors, r.unpaid) for r in unpaid_order_report(df, 3600, chunk).collect()}
+    assert got == {"d1": (6, 3), "d2": (1, 0)}
