@@ -124,8 +124,8 @@ def app_version_adoption(df: DataFrame) -> DataFrame:
     """dt, app_version, users, share of the day's active users (NULL version is a group)."""
     per_version = df.groupBy("dt", "app_version").agg(F.countDistinct("uid").alias("users"))
     active = df.groupBy("dt").agg(F.countDistinct("uid").alias("_active"))
-    # One row per day: small whatever the table size.
-    out = per_version.join(F.broadcast(active), "dt")
+    # One row per day: adaptive execution sees its measured size and broadcasts it.
+    out = per_version.join(active, "dt")
     return out.select("dt", "app_version", "users", (F.col("users") / F.col("_active")).alias("share"))
 
 
@@ -162,8 +162,8 @@ def suspicious_accounts(df: DataFrame, min_share: float = 0.05, min_events: int
     """dt, uid, events, share: accounts with an outsized share of a day's rows."""
     per_user = df.groupBy("dt", "uid").agg(F.count(F.lit(1)).alias("events"))
     per_day = df.groupBy("dt").agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per day: small whatever the table size.
-    out = per_user.join(F.broadcast(per_day), "dt").withColumn("share", F.col("events") / F.col("_rows"))
+    # One row per day: adaptive execution sees its measured size and broadcasts it.
+    out = per_user.join(per_day, "dt").withColumn("share", F.col("events") / F.col("_rows"))
     return out.where((F.col("share") >= min_share) & (F.col("events") >= min_events)).select("dt", "uid", "events", "share")
 
 

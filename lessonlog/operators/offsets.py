@@ -23,7 +23,8 @@ def unread_messages(messages: DataFrame, offsets: DataFrame, topic: str) -> Data
     """Messages of ``topic`` at or after their partition's stored next offset.
 
     Partitions without a stored offset are read from their first message. The
-    offset table holds one row per topic partition, so it is broadcast.
+    offset table holds one row per topic partition (bounded by the topic's
+    partition count, not by the data), so it is broadcast.
     """
     stored = offsets.where(F.col("topic") == topic).select("part_id", F.col("offset").alias("_from"))
     m = messages.where(F.col("topic") == topic)
