@@ -190,13 +190,18 @@ def approx_watch_time_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFra
     return agg.select("dt", "n", *[F.get("q", i).alias(f"p{p}") for i, p in enumerate((50, 90, 99))])
 
 
-def approx_daily_viewers(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """dt, viewers_estimate: HyperLogLog++ distinct viewers per day (relative std error ``rsd``)."""
-    return (
-        df.where(key_is("startVideo"))
-        .groupBy("dt")
-        .agg(F.approx_count_distinct("uid", rsd).cast("double").alias("viewers_estimate"))
-    )
+def approx_distinct(column: str, lg_k: int = 14):
+    """Distinct-count estimate from a HyperLogLog sketch with 2**lg_k buckets (about 0.8% error at 14).
+
+    Sketches merge map-side, and ``hll_sketch_agg`` alone yields a storable
+    sketch that ``hll_union_agg`` can combine later, e.g. daily into weekly.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
+def approx_daily_viewers(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """dt, viewers_estimate: approximate distinct viewers per day from a HyperLogLog sketch."""
+    return df.where(key_is("startVideo")).groupBy("dt").agg(approx_distinct("uid", lg_k).alias("viewers_estimate"))
 
 
 def top_watchers_daily(df: DataFrame, k: int = 10) -> DataFrame:

@@ -152,7 +152,9 @@ def order_conversion_by_region(df: DataFrame, ranges: DataFrame) -> DataFrame:
     return counts.select("region", "visitors", "buyers", conv.alias("conversion"))
 
 
-def approx_users_by_region(df: DataFrame, ranges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """region, users_estimate: HyperLogLog++ distinct users per region over the whole table."""
+def approx_users_by_region(df: DataFrame, ranges: DataFrame, lg_k: int = 14) -> DataFrame:
+    """region, users_estimate: approximate distinct users per region from a HyperLogLog sketch."""
+    from lessonlog.operators.engagement import approx_distinct
+
     placed = with_region(df.select("uid", "ip"), ranges)
-    return placed.groupBy("region").agg(F.approx_count_distinct("uid", rsd).cast("double").alias("users_estimate"))
+    return placed.groupBy("region").agg(approx_distinct("uid", lg_k).alias("users_estimate"))
