@@ -3,8 +3,10 @@
 The links form a bipartite graph of users and identities (a valid phone or a
 valid IPv4 address). Groups are its connected components, found by min-label
 propagation: every user starts with its own uid as label; each round an
-identity takes the smallest label of its users and each user the smallest
-label of its identities. Rounds repeat until no label changes. No pair of
+identity takes the smallest label of its users, each user the smallest label
+of its identities and then the label of its label (pointer jumping, so long
+chains of linked accounts converge in few rounds). Rounds repeat until no
+label changes. No pair of
 users is ever formed, so a heavily shared identity (one office IP behind
 thousands of accounts) stays one row per account. Labels are checkpointed
 every round to cut lineage.
@@ -41,10 +43,17 @@ def shared_identity_groups(df: DataFrame) -> DataFrame:
     while True:
         node_label = links.join(labels, "uid").groupBy("node").agg(F.min("label").alias("nl"))
         offered = links.join(node_label, "node").groupBy("uid").agg(F.min("nl").alias("nl"))
-        updated = labels.join(offered, "uid", "left").select(
-            "uid", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_moved"),
-        ).checkpoint()
+        stepped = labels.join(offered, "uid", "left").select(
+            "uid", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+        )
+        # Pointer jumping: a user also takes the label of its label, which halves
+        # the remaining length of a chain of linked accounts every round.
+        hop = stepped.select(F.col("uid").alias("_via"), F.col("label").alias("_hop"))
+        jumped = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
+            "uid", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
+        )
+        previous = labels.select("uid", F.col("label").alias("_old"))
+        updated = jumped.join(previous, "uid").withColumn("_moved", F.col("label") < F.col("_old")).drop("_old").checkpoint()
         moved = updated.where("_moved").count()
         labels = updated.drop("_moved")
         if moved == 0:

@@ -125,3 +125,17 @@ def test_user_segments_cover_every_user(spark, sf001):
     users = behavior(spark, sf001).select("uid").distinct().count()
     assert seg.count() == users and seg.select("uid").distinct().count() == users
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= set(range(4))
+
+
+def test_identity_groups_long_chain(spark):
+    # Made-up accounts: neighbours in a chain of 40 share a phone or an IP, alternately.
+    from lessonlog.operators.identity import shared_identity_groups
+
+    rows = []
+    for i in range(40):
+        phone = f"1{(i // 2):010d}"
+        ip = f"10.0.{((i + 1) // 2) % 256}.{((i + 1) // 2) // 256}"
+        rows.append((1000 - i, phone, ip))
+    df = spark.createDataFrame(rows, "uid long, phone string, ip string")
+    got = {r.uid: (r.group_id, r.group_size) for r in shared_identity_groups(df).collect()}
+    assert got == {1000 - i: (961, 40) for i in range(40)}
