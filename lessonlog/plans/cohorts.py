@@ -42,7 +42,8 @@ def expand_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_cohort_log_files(events: DataFrame, path: str) -> None:
     """Write expanded events as raw log text, one folder per cohort and day."""
-    event_line(events).select("line", "cohort", "dt").write.mode("errorifexists").partitionBy("cohort", "dt").option(
+    lines = event_line(events).select("line", "cohort", "dt").hint("rebalance", "cohort", "dt")
+    lines.write.mode("errorifexists").partitionBy("cohort", "dt").option(
         "lineSep", "\n"
     ).text(path)
 

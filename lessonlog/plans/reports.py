@@ -70,7 +70,7 @@ def course_study_backfill(spark: SparkSession, base_dir: str, report_root: str |
     """Course reports of every day at once, one report folder per day, each replaced whole."""
     root = report_root or work_dir(spark, "course_backfill")
     report = course_study_counts(behavior(spark, base_dir))
-    report.write.mode("overwrite").partitionBy("dt").parquet(root)
+    report.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(root)
     return spark.read.schema(REPORT_SCHEMA).parquet(root).select("watch_video_count", "complete_video_count", "dt")
 
 
