@@ -1,8 +1,8 @@
 """Per-user models: order propensity and behaviour segments, with Spark ML.
 
 Features are built per user with one aggregation over the behaviour table
-(counts per event key, active days, completed videos, and the user's most
-frequent channel, app version and OS); fitting and scoring run as Spark ML
+(counts per event key, active days, completed videos, and the user's
+channel, app version and OS); fitting and scoring run as Spark ML
 jobs, so both scale with the number of users.
 """
 
@@ -28,22 +28,29 @@ CATEGORIES = ["channel", "app_version", "os"]
 MISSING = "(none)"
 
 
-def user_features(df: DataFrame, exclude_orders: bool = True) -> DataFrame:
+def user_features(df: DataFrame, exclude_orders: bool = True, with_label: bool = False) -> DataFrame:
     """uid plus numeric activity features and the user's channel, app version and OS.
 
-    A user seen with several values of a category gets the greatest one.
+    With ``exclude_orders`` the features come only from rows other than the
+    order keys. With ``with_label`` the same aggregation adds ``label``: 1 when
+    the user has an exact 'completeOrder' row. A user seen with several values
+    of a category gets the greatest one.
     """
-    rows = df.where(~F.coalesce(F.col("event_key").isin(ORDER_KEYS), F.lit(False))) if exclude_orders else df
+    keep = ~F.coalesce(F.col("event_key").isin(ORDER_KEYS), F.lit(False)) if exclude_orders else F.lit(True)
+
     def category(c: str):
         return F.when(F.coalesce(F.col(c), F.lit("")) == "", F.lit(MISSING)).otherwise(F.col(c))
 
-    return rows.groupBy("uid").agg(
-        *[F.sum(F.when(key_is(k), 1).otherwise(0)).cast("double").alias(f"n_{k}") for k in COUNT_KEYS],
-        F.countDistinct("dt").cast("double").alias("active_days"),
-        F.sum(F.when(is_completed_video(), 1).otherwise(0)).cast("double").alias("completed_videos"),
-        F.count(F.lit(1)).cast("double").alias("events"),
-        *[F.max(category(c)).alias(c) for c in CATEGORIES],
+    label = [F.max(F.when(key_is("completeOrder"), 1).otherwise(0)).cast("int").alias("label")] if with_label else []
+    feats = df.groupBy("uid").agg(
+        *[F.sum(F.when(keep & key_is(k), 1).otherwise(0)).cast("double").alias(f"n_{k}") for k in COUNT_KEYS],
+        F.countDistinct(F.when(keep, F.col("dt"))).cast("double").alias("active_days"),
+        F.sum(F.when(keep & is_completed_video(), 1).otherwise(0)).cast("double").alias("completed_videos"),
+        F.sum(F.when(keep, 1).otherwise(0)).cast("double").alias("events"),
+        *[F.max(F.when(keep, category(c))).alias(c) for c in CATEGORIES],
+        *label,
     )
+    return feats.fillna(MISSING, subset=CATEGORIES)
 
 
 NUMERIC = [f"n_{k}" for k in COUNT_KEYS] + ["active_days", "completed_videos", "events"]
@@ -75,10 +82,7 @@ def order_propensity(df: DataFrame, out_dir: str, test_mod: int = 5):
     in_test, score, read back from ``out_dir/scores``; the area under the ROC
     curve is measured on the held-out users (uid mod 5 = 0).
     """
-    labels = df.groupBy("uid").agg(F.max(F.when(key_is("completeOrder"), 1).otherwise(0)).cast("int").alias("label"))
-    feats = _with_logs(user_features(df))
-    data = labels.join(feats, "uid", "left").fillna(0.0, subset=NUMERIC).fillna(MISSING, subset=CATEGORIES)
-    data = _with_logs(data.drop(*[f"log_{c}" for c in NUMERIC]))
+    data = _with_logs(user_features(df, with_label=True))
     data = data.withColumn("in_test", (F.col("uid") % test_mod) == 0).persist(StorageLevel.MEMORY_AND_DISK)
     # Logistic regression standardizes features itself, so no scaler stage.
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01)
