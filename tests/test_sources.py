@@ -73,3 +73,22 @@ def test_starting_offsets_cover_every_partition(spark):
     )
     got = json.loads(starting_offsets_json(offsets, "user-behavior", [0, 1, 2]))
     assert got == {"user-behavior": {"0": 350, "1": 344, "2": -2}}
+
+
+def test_command_line_clean_and_report(spark, sf0001, scratch_dir):
+    from lessonlog.cli import main
+    from lessonlog.plans.reports import REPORT_SCHEMA
+
+    src = os.path.join(scratch_dir, "logs")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.log"), "w", encoding="utf-8", newline="") as f:
+        f.write("\t".join(FIELDS) + "\n" + "bad line\n")
+    out = os.path.join(scratch_dir, "clean")
+    assert main(["clean", src, out]) == 0
+    assert [r.value for r in read_event_log(spark, out).collect()] == ["\t".join(FIELDS).replace("18701420001", "187xxx0001")]
+    root = os.path.join(scratch_dir, "reports")
+    assert main(["report", "20260315", "--base", sf0001, "--report-root", root]) == 0
+    rows = spark.read.schema(REPORT_SCHEMA).parquet(os.path.join(root, "app_course_study_analysis_20260315")).collect()
+    assert len(rows) <= 1 and all(r.dt == "20260315" for r in rows)
+    with pytest.raises(ValueError):
+        main(["report", "20260230", "--base", sf0001, "--report-root", root])
