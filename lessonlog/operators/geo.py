@@ -75,7 +75,8 @@ def checked_range_blocks(ranges: DataFrame, lang: str) -> tuple[DataFrame, int]:
     One small job over the range table measures the block rows and counts
     overlaps at once.
     """
-    of_lang = ranges.where(F.col("lang") == lang)
+    # An exact repeated row is the same range; only different rows can overlap.
+    of_lang = ranges.where(F.col("lang") == lang).dropDuplicates(["ip_start", "ip_end", "region"])
     blocks = range_blocks(of_lang)
     w = Window.partitionBy("block").orderBy("ip_start", "ip_end")
     prev_end = F.max("ip_end").over(w.rowsBetween(Window.unboundedPreceding, -1))

@@ -64,3 +64,9 @@ def test_validate_finds_every_problem(spark):
 
 def test_clean_ranges_have_no_problems(spark):
     assert validate_ip_ranges(ranges_df(spark)).count() == 0
+
+
+def test_repeated_range_rows_are_one_range(spark):
+    df = spark.createDataFrame([("1.0.0.7",)], "ip string")
+    out = with_region(df, ranges_df(spark, RANGES + [RANGES[0]])).collect()
+    assert [r.region for r in out] == ["A"]
