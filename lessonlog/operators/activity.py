@@ -144,17 +144,27 @@ def hourly_event_counts(df: DataFrame) -> DataFrame:
     ).where(F.col("hour_start").isNotNull())
 
 
-def time_to_first_order(df: DataFrame) -> DataFrame:
+def time_to_first_order(df: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """uid, first_start, first_order, seconds_to_order: first app start to first later order.
 
-    Orders are folded to distinct (uid, time) before the join so repeated rows
-    do not travel; the start side is one row per user.
+    A user's orders are folded to their earliest time per hour. Hours after
+    the hour of the first start need only that minimum; only the first
+    start's own hour is compared order by order. So a user with millions of
+    orders brings one row per active hour to the join, not one per order.
     """
     timed = df.where(F.col("event_time").isNotNull())
+    hour = F.floor(F.col("event_time") / chunk_seconds)
     starts = timed.where(key_is("startApp")).groupBy("uid").agg(F.min("event_time").alias("first_start"))
-    orders = timed.where(key_is("completeOrder")).select("uid", "event_time").distinct()
-    joined = orders.join(starts, "uid").where(F.col("event_time") >= F.col("first_start"))
-    firsts = joined.groupBy("uid").agg(F.first("first_start").alias("first_start"), F.min("event_time").alias("first_order"))
+    starts = starts.withColumn("_h", F.floor(F.col("first_start") / chunk_seconds))
+    orders = timed.where(key_is("completeOrder")).select("uid", hour.alias("_h"), "event_time")
+    hourly = orders.groupBy("uid", "_h").agg(F.min("event_time").alias("_min"))
+    later = hourly.join(starts.select("uid", F.col("_h").alias("_sh")), "uid").where(F.col("_h") > F.col("_sh"))
+    later = later.groupBy("uid").agg(F.min("_min").alias("_later"))
+    same = orders.join(starts, ["uid", "_h"]).where(F.col("event_time") >= F.col("first_start"))
+    same = same.groupBy("uid").agg(F.min("event_time").alias("_same"))
+    firsts = starts.join(later, "uid", "left").join(same, "uid", "left").select(
+        "uid", "first_start", F.least("_later", "_same").alias("first_order")
+    ).where(F.col("first_order").isNotNull())
     return firsts.select("uid", "first_start", "first_order", (F.col("first_order") - F.col("first_start")).alias("seconds_to_order"))
 
 

@@ -62,10 +62,13 @@ def user_attribute_history(df: DataFrame, chunk_seconds: int = HOUR) -> DataFram
 
 def user_sessions(df: DataFrame, gap: int = 1800, chunk_seconds: int = HOUR) -> DataFrame:
     """uid, session_start, session_end, events, distinct_keys for sessions split by ``gap`` seconds idle."""
-    rows = df.where(F.col("event_time").isNotNull()).select("uid", "event_time", "event_key")
+    # Copies are counted before the join, so a burst of repeated rows is one row.
+    rows = df.where(F.col("event_time").isNotNull()).groupBy("uid", "event_time", "event_key").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     return sessions_of(rows, gap, chunk_seconds).groupBy("uid", "session_start").agg(
         F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum("_n").alias("events"),
         F.countDistinct("event_key").alias("distinct_keys"),
     )
 

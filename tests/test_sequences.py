@@ -127,3 +127,28 @@ def test_unpaid_orders_boundaries(spark, chunk):
     df = spark.createDataFrame(rows, BEHAVIOR_SCHEMA)
     got = {r.dt: (r.visitors, r.unpaid) for r in unpaid_order_report(df, 3600, chunk).collect()}
     assert got == {"d1": (6, 3), "d2": (1, 0)}
+
+
+@pytest.mark.parametrize(("seed", "chunk"), [(10, 3600), (11, 50), (12, 10**9)])
+def test_time_to_first_order(spark, seed, chunk):
+    from lessonlog.operators.activity import time_to_first_order
+
+    rnd = random.Random(seed)
+    rows = []
+    for _ in range(300):
+        uid = rnd.choice([1, 2, 3, 4, 900000000])
+        key = rnd.choice(["startApp", "completeOrder", "completeOrder", "startVideo"])
+        t = rnd.choice([None, rnd.randrange(0, 20000)])
+        rows.append((uid, "u", "F", 1, 0, "ios", "auto", "4G", "1.1.1.1", "1", 1, 300, 0, 0, "1.0", key, t, "20240101"))
+    df = spark.createDataFrame(rows, BEHAVIOR_SCHEMA)
+    expected = {}
+    for uid in {r[0] for r in rows}:
+        starts = [r[16] for r in rows if r[0] == uid and r[15] == "startApp" and r[16] is not None]
+        if not starts:
+            continue
+        s = min(starts)
+        later = [r[16] for r in rows if r[0] == uid and r[15] == "completeOrder" and r[16] is not None and r[16] >= s]
+        if later:
+            expected[uid] = (s, min(later), min(later) - s)
+    got = {r.uid: (r.first_start, r.first_order, r.seconds_to_order) for r in time_to_first_order(df, chunk).collect()}
+    assert got == expected
