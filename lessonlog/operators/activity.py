@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lessonlog.functions.dates import parse_day, utc_day, utc_hour_start
+from lessonlog.functions.dates import parse_day, utc_hour_start
 from lessonlog.operators.engagement import distinct_users_by
-from lessonlog.operators.predicates import flag, key_is
+from lessonlog.operators.predicates import key_is
 from lessonlog.schema import JOURNEY_KEYS
 
 

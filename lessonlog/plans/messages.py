@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lessonlog.operators import offsets as ops
 from lessonlog.operators.records import repair_lines

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from lessonlog.operators.geo import OverlappingRangesError, validate_ip_ranges, with_region
 
