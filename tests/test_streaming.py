@@ -68,6 +68,12 @@ def test_monitor_multi_batch_restart_and_lost_checkpoint(spark, sf001, landed, s
     orders.monitor_orders(message_stream(spark, full), ranges, one, os.path.join(scratch_dir, "c1"), None, lambda: clock).awaitTermination()
     expected = rows(one.read("totals"), ["province", "dt", "cnt"])
     expected_offsets = rows(one.read("offsets"), ["topic", "part_id", "offset"])
+    from lessonlog.plans.messages import STORE_OFFSETS_SQL
+    from lessonlog.streaming.jobs import REGIONAL_ORDER_MONITOR_SQL
+    from tests.oracle import assert_same_rows, duckdb_result
+
+    assert_same_rows(one.read("offsets").select("topic", "part_id", "offset"), duckdb_result(sf001, STORE_OFFSETS_SQL))
+    assert_same_rows(one.read("totals").select("province", "cnt", "dt"), duckdb_result(sf001, REGIONAL_ORDER_MONITOR_SQL))
 
     many = orders.serving_store(spark, os.path.join(scratch_dir, "many"))
     many.commit({"totals": read_table(spark, sf001, "order_totals"), "offsets": read_table(spark, sf001, "topic_offsets")})
