@@ -52,3 +52,14 @@ def test_rerun_replaces_and_empties(spark, scratch_dir):
     assert spark.read.schema(REPORT_SCHEMA).parquet(path).count() == 0
     with pytest.raises(ValueError):
         write_course_report(first, "20190431", root)
+
+
+def test_rerun_of_a_day_replaces_only_that_day(spark, scratch_dir):
+    from lessonlog.sources.warehouse import write_day_partitions
+
+    path = os.path.join(scratch_dir, "table")
+    schema = "uid long, dt string"
+    write_day_partitions(spark.createDataFrame([(1, "d1"), (2, "d1"), (3, "d2")], schema), path)
+    write_day_partitions(spark.createDataFrame([(9, "d1")], schema), path)
+    got = sorted((r.uid, r.dt) for r in spark.read.parquet(path).collect())
+    assert got == [(3, "d2"), (9, "d1")]

@@ -221,3 +221,33 @@ def test_sessions_are_sealed_and_state_shrinks(spark, scratch_dir):
     # user 1's session lies beyond the horizon and has left the state as closed.
     closed = spark.read.parquet(os.path.join(scratch_dir, "s", "closed", "*")).collect()
     assert [(r.uid, r.session_start) for r in closed] == [(1, 1704067200)]
+
+
+@pytest.mark.parametrize("kind", ["enriched", "cleaned"])
+def test_file_sinks_survive_restart_exactly_once(spark, sf001, landed, scratch_dir, kind):
+    from lessonlog.streaming import events
+
+    ranges = read_table(spark, sf001, "ip_ranges")
+
+    def build(src):
+        if kind == "enriched":
+            return events.enriched_events(src, ranges)
+        return events.cleaned_messages(src)
+
+    def run(folder, upto, per_trigger, out, ck, partition):
+        w = build(message_stream(spark, stage(landed, upto, folder), per_trigger)).writeStream.format("parquet")
+        w = w.option("path", out).option("checkpointLocation", ck)
+        if partition:
+            w = w.partitionBy("dt")
+        w.trigger(availableNow=True).start().awaitTermination()
+
+    part = kind == "enriched"
+    one_out = os.path.join(scratch_dir, "one")
+    run(os.path.join(scratch_dir, "all"), PARTS, None, one_out, os.path.join(scratch_dir, "c1"), part)
+    out, ck, land = os.path.join(scratch_dir, "many"), os.path.join(scratch_dir, "c2"), os.path.join(scratch_dir, "land")
+    run(land, 2, 1, out, ck, part)
+    run(land, PARTS, 1, out, ck, part)
+    run(land, PARTS, 1, out, ck, part)
+    cols = ["topic", "part_id", "msg_offset"]
+    got = rows(spark.read.parquet(out), cols)
+    assert got == rows(spark.read.parquet(one_out), cols) and len(got) == len(set(got))
