@@ -251,3 +251,28 @@ def test_file_sinks_survive_restart_exactly_once(spark, sf001, landed, scratch_d
     cols = ["topic", "part_id", "msg_offset"]
     got = rows(spark.read.parquet(out), cols)
     assert got == rows(spark.read.parquet(one_out), cols) and len(got) == len(set(got))
+
+
+@pytest.mark.parametrize("kind", ["totals", "hourly"])
+def test_aggregating_streams_keep_state_across_restart(spark, sf001, landed, scratch_dir, kind):
+    ranges = read_table(spark, sf001, "ip_ranges")
+
+    def make_store(name):
+        if kind == "totals":
+            store = orders.serving_store(spark, os.path.join(scratch_dir, name))
+            store.commit({"totals": read_table(spark, sf001, "order_totals")})
+            return store, "totals", ["province", "dt", "cnt"]
+        return counts.hourly_store(spark, os.path.join(scratch_dir, name)), "hourly", ["window_start", "event_key", "events"]
+
+    def start(src, store, ck):
+        if kind == "totals":
+            return orders.running_totals(src, ranges, store, ck, None)
+        return counts.hourly_event_counts(src, store, ck, None)
+
+    one, table, cols = make_store("one")
+    start(message_stream(spark, stage(landed, PARTS, os.path.join(scratch_dir, "all"))), one, os.path.join(scratch_dir, "c1")).awaitTermination()
+    many, _, _ = make_store("many")
+    land, ck = os.path.join(scratch_dir, "land"), os.path.join(scratch_dir, "c2")
+    for upto in (2, PARTS):
+        start(message_stream(spark, stage(landed, upto, land), 1), many, ck).awaitTermination()
+    assert rows(many.read(table), cols) == rows(one.read(table), cols)
