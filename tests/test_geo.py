@@ -69,3 +69,11 @@ def test_repeated_range_rows_are_one_range(spark):
     df = spark.createDataFrame([("1.0.0.7",)], "ip string")
     out = with_region(df, ranges_df(spark, RANGES + [RANGES[0]])).collect()
     assert [r.region for r in out] == ["A"]
+
+
+def test_whole_address_space_range(spark):
+    rows = [(0, 4294967295, "EN", "world"), (16777216, 16777471, "EN", "inside"), (0, 4294967295, "CN", "all")]
+    found = {(r.lang, r.ip_start, r.problem) for r in validate_ip_ranges(ranges_df(spark, rows)).collect()}
+    assert found == {("EN", 0, "overlap"), ("EN", 16777216, "overlap")}
+    df = spark.createDataFrame([("255.255.255.255",), ("0.0.0.0",), ("8.8.8.8",)], "ip string")
+    assert {r.region for r in with_region(df, ranges_df(spark, rows)).collect()} == {"all"}
