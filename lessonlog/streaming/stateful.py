@@ -103,6 +103,16 @@ def _merge(intervals: list[tuple[int, int, int]], gap: int) -> list[list[int]]:
     return out
 
 
+def _session_frame(rows: list[tuple]) -> pd.DataFrame:
+    """Rows of (uid, start, end, events, closed) as a frame; nullable integers only when needed."""
+    cols = list(zip(*rows))
+    nulls = any(v is None for v in cols[1])
+    ints = [pd.array(c, dtype="Int64") if nulls else list(c) for c in cols[1:4]]
+    return pd.DataFrame(
+        {"uid": list(cols[0]), "session_start": ints[0], "session_end": ints[1], "events": ints[2], "closed": list(cols[4])}
+    )
+
+
 def user_sessions(
     stream: DataFrame, gap: int = 1800, lateness: str = "3 days", arrival_delay: str = "10 minutes",
     topic: str = EVENT_TOPIC,
@@ -145,9 +155,7 @@ def user_sessions(
             state.setTimeoutTimestamp(max(seal_at, wm + 1) * 1000)
         else:
             state.remove()
-        yield pd.DataFrame(rows, columns=["uid", "session_start", "session_end", "events", "closed"]).astype(
-            {"session_start": "Int64", "session_end": "Int64", "events": "Int64"}
-        )
+        yield _session_frame(rows)
 
     return (
         events.withWatermark("msg_time", arrival_delay)
