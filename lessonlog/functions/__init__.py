@@ -7,8 +7,10 @@ from lessonlog.functions.fields import (
     field_count,
     is_valid_line,
     log_fields,
+    nth_field,
     strict_int,
     strict_long,
+    trimmed,
     unsigned_long,
 )
 from lessonlog.functions.ipv4 import ipv4_number, is_ipv4
@@ -26,10 +28,12 @@ __all__ = [
     "local_day",
     "log_fields",
     "mask_phone",
+    "nth_field",
     "parse_day",
     "repair_username",
     "strict_int",
     "strict_long",
+    "trimmed",
     "unsigned_long",
     "utc_day",
     "utc_hour_start",
