@@ -51,11 +51,19 @@ def late_event_report(df: DataFrame) -> DataFrame:
     return rows.where(F.col("lag_days").isNotNull()).groupBy("dt", "lag_days").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def sampled_events_by_key(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def sampled_events_by_key(
+    df: DataFrame, fraction: float = 0.01, seed: int = 42, row_id: list[str] | None = None
+) -> DataFrame:
     """Bernoulli sample: each row taken independently with probability ``fraction``.
 
     The same fraction applies to every event key, so the sample is stratified
-    by key in expectation. The draw is seeded per partition, so the same input
-    files and seed give the same sample.
+    by key in expectation. With ``row_id`` columns that identify each row (for
+    a file table, its file and row index) the draw is a hash of the seed and
+    the row id, so the same input and seed give the same sample however the
+    rows are partitioned. Without them the draw is ``rand(seed)``, which
+    repeats only for the same partitioning.
     """
+    if row_id:
+        draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in row_id]), F.lit(1 << 53)).cast("double") / float(1 << 53)
+        return df.where(draw < F.lit(fraction))
     return df.where(F.rand(seed) < F.lit(fraction))

@@ -139,3 +139,14 @@ def test_identity_groups_long_chain(spark):
     df = spark.createDataFrame(rows, "uid long, phone string, ip string")
     got = {r.uid: (r.group_id, r.group_size) for r in shared_identity_groups(df).collect()}
     assert got == {1000 - i: (961, 40) for i in range(40)}
+
+
+def test_sample_does_not_depend_on_partitioning(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from lessonlog.operators.quality import sampled_events_by_key
+
+    df = behavior(spark, sf001).select("*", F.col("_metadata.row_index").alias("_row"))
+    a = sampled_events_by_key(df, 0.05, 7, ["_row"])
+    b = sampled_events_by_key(df.repartition(7), 0.05, 7, ["_row"])
+    assert sorted(r._row for r in a.collect()) == sorted(r._row for r in b.collect())
