@@ -1,6 +1,6 @@
 """Command-line entry: the cleaner, the day report and the live order monitor.
 
-Run with ``spark-submit --py-files lessonlog.zip -m lessonlog <command> ...``
+Run with ``spark-submit --py-files lessonlog.zip lessonlog/cli.py <command> ...``
 or ``python -m lessonlog <command> ...`` where pyspark is installed.
 """
 
