@@ -77,3 +77,10 @@ def test_whole_address_space_range(spark):
     assert found == {("EN", 0, "overlap"), ("EN", 16777216, "overlap")}
     df = spark.createDataFrame([("255.255.255.255",), ("0.0.0.0",), ("8.8.8.8",)], "ip string")
     assert {r.region for r in with_region(df, ranges_df(spark, rows)).collect()} == {"all"}
+
+
+def test_shuffled_join_when_ranges_are_large(spark):
+    df = spark.createDataFrame([("1.0.0.9",), ("1.2.3.4",), ("9.9.9.9",), (None,)], "ip string")
+    small = sorted(r.region for r in with_region(df, ranges_df(spark)).collect())
+    joined = with_region(df, ranges_df(spark), broadcast_rows=0)
+    assert sorted(r.region for r in joined.collect()) == small == ["A", "B", "未知", "未知"]
