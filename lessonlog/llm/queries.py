@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlog.llm import exact_dedup as exact
-from lessonlog.llm import line_dedup, mixing, token_counts, toxicity
+from lessonlog.llm import language_model, line_dedup, mixing, passage_dedup, token_counts, toxicity
 from lessonlog.sources.tables import read_table, work_dir
 
 
@@ -62,3 +62,19 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = documents(spark, base_dir).select("doc_id", "text")
     cut = line_dedup.drop_repeated_lines(docs)
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document under an n-gram model of the documents that are not held out."""
+    held_out = remainder(7) == 2
+    scored = language_model.score_texts(documents(spark, base_dir), ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier document has."""
+    docs = documents(spark, base_dir).select("doc_id", "text")
+    cut = passage_dedup.drop_repeated_passages(docs)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
