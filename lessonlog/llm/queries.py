@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlog.llm import exact_dedup as exact
-from lessonlog.llm import language_model, line_dedup, mixing, passage_dedup, token_counts, toxicity
+from lessonlog.llm import (
+    decontamination,
+    language_model,
+    line_dedup,
+    mixing,
+    passage_dedup,
+    personal_data,
+    similarity_join,
+    token_counts,
+    toxicity,
+)
 from lessonlog.sources.tables import read_table, work_dir
 
 
@@ -78,3 +88,25 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = documents(spark, base_dir).select("doc_id", "text")
     cut = passage_dedup.drop_repeated_passages(docs)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles, directly or through others."""
+    return similarity_join.near_duplicate_groups(documents(spark, base_dir), shingle=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and the place."""
+    return decontamination.contaminated(documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal identifiers of every document: counts by kind and where they are."""
+    found = personal_data.find_identifiers(documents(spark, base_dir))
+    ranks = F.transform("base", lambda s: s["rank"])
+    counts = [
+        (F.size("base") - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind}")
+        for rank, kind in enumerate(personal_data.KINDS)
+    ]
+    base, spans = personal_data.as_text(F.col("base")), personal_data.as_text(F.col("spans"))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
