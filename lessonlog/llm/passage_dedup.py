@@ -20,13 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonlog.llm.frames import slices, spare_name, written
-from lessonlog.llm.packed import pack_sorted, part_edges, parts_for, unpack_sorted
 from lessonlog.llm.words import Words, hashed_words, runs
 
-#: Passage hashes that one task compares, about.
-PART_KEYS = 2_000_000
-
-
 def _extreme(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) of every ``width`` neighbours, by doubling."""
     out, done = values, 1
@@ -53,56 +48,41 @@ def _texts(words: Words):
     return (words.hashes[a:b] for a, b in zip(words.offsets[:-1], words.offsets[1:]))
 
 
-def shared_anchors(texts: DataFrame, least: int) -> DataFrame:
-    """Rows (id, anchors): the anchors of each text that a text with another id has too."""
+def _rows(ids: pa.Array, found: list[np.ndarray]) -> pa.RecordBatch:
+    """A row (id, key) for every hash found in the text of each id."""
+    owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), pa.array(np.concatenate(found).view(np.int64))], ["id", "key"])
 
-    def seeds(batches):
-        for rows in slices(batches):
-            found = [anchors_of(t, least)[0] for t in _texts(hashed_words(rows["text"].to_pylist()))]
-            ids = rows["id"].take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(found).view(np.int64))], ["id", "anchor"])
 
-    all_seeds = written(texts.mapInArrow(seeds, "id long, anchor long"), "anchors")
-    owners = all_seeds.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    # Written before the join, so that Spark can split the rows of an anchor that very many texts share.
-    shared = written(owners.where(F.col("first") < F.col("last")).select("anchor"), "shared-anchors")
-    return all_seeds.join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+def _shared(rows: DataFrame, name: str) -> DataFrame:
+    """The distinct rows (id, key) whose key has several ids, with the smallest of them as ``first``."""
+    rows = written(rows, name)
+    owners = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    # Written before the join, so that Spark can split the rows of a key that very many texts share.
+    shared = written(owners.where(F.col("first") < F.col("last")).drop("last"), f"shared-{name}")
+    return rows.join(shared, "key")
 
 
 def earlier_passages(texts: DataFrame, least: int) -> DataFrame:
     """Rows (id, passages): hashes of the ``least``-word runs of each text that also start in one with a smaller id."""
-    seeds = written(shared_anchors(texts, least), "text-anchors")
-    shared = seeds.agg(F.sum(F.size("anchors"))).first()[0] or 0
-    # An anchor is the smallest in about a quarter of ``least`` runs.
-    parts = parts_for(shared * least // 4, PART_KEYS)
 
-    def extend(batches):
+    def seeds(batches):
         for rows in slices(batches):
             words = hashed_words(rows["text"].to_pylist())
-            for doc, own, found in zip(rows["id"].to_pylist(), _texts(words), rows["anchors"]):
-                marks = found.values.to_numpy().view(np.uint64)
-                keys = np.unique(runs(own, least)[np.isin(anchors_of(own, least)[1], marks)])
-                edges = part_edges(keys, parts)
-                used = [p for p in range(parts) if edges[p] < edges[p + 1]]
-                blobs = [pack_sorted(keys[edges[p] : edges[p + 1]]) for p in used]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc] * len(used), pa.int64()), pa.array(used, pa.int32()), pa.array(blobs, pa.binary())],
-                    ["id", "part", "passages"],
-                )
-
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("id")
-        ids = rows["id"].to_numpy()
-        keys = [unpack_sorted(k) for k in rows["passages"].to_pylist()]
-        owner = np.repeat(ids, [len(k) for k in keys])
-        _, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        repeated = np.split(owner[first][at] < owner, np.cumsum([len(k) for k in keys])[:-1])
-        left = [(i, pack_sorted(k[r])) for i, k, r in zip(ids.tolist(), keys, repeated) if r.any()]
-        return pa.table({"id": pa.array([i for i, _ in left], pa.int64()), "passages": pa.array([b for _, b in left], pa.binary())})
-
-    matched = texts.join(seeds, "id").mapInArrow(extend, "id long, part int, passages binary")
-    repeated = matched.groupBy("part").applyInArrow(compare, "id long, passages binary")
-    return repeated.groupBy("id").agg(F.collect_list("passages").alias("passages"))
+            yield _rows(rows["id"], [anchors_of(t, least)[0] for t in _texts(words)])
+
+    def extend(batches):
+        for rows in slices(batches):
+            found = []
+            for own, anchors in zip(_texts(hashed_words(rows["text"].to_pylist())), rows["anchors"]):
+                shared = np.isin(anchors_of(own, least)[1], anchors.values.to_numpy().view(np.uint64))
+                found.append(np.unique(runs(own, least)[shared]))
+            yield _rows(rows["id"], found)
+
+    anchors = _shared(texts.mapInArrow(seeds, "id long, key long"), "anchors")
+    anchors = anchors.groupBy("id").agg(F.collect_list("key").alias("anchors"))
+    passages = _shared(texts.join(anchors, "id").mapInArrow(extend, "id long, key long"), "passages")
+    return passages.where(F.col("first") < F.col("id")).groupBy("id").agg(F.collect_list("key").alias("passages"))
 
 
 def covered(own: np.ndarray, passages: np.ndarray, least: int) -> np.ndarray:
@@ -131,13 +111,13 @@ def drop_repeated_passages(docs: DataFrame, least: int = 50, id_col: str = "doc_
     repeated = repeated.select(F.col("id").alias(owner), F.col("passages").alias(found))
 
     @F.arrow_udf("text string, n_words long, n_removed long")
-    def cut(column: pa.Array, hashes: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         out = []
-        for text, blobs in zip(column.to_pylist(), hashes.to_pylist()):
+        for text, found in zip(texts.to_pylist(), repeats):
             words, n_removed = text.encode().split(), 0
             n_words = len(words)
-            if blobs:
-                gone = covered(hashed_words([text]).hashes, np.concatenate([unpack_sorted(b) for b in blobs]), least)
+            if found.is_valid:
+                gone = covered(hashed_words([text]).hashes, found.values.to_numpy().view(np.uint64), least)
                 words = [w for w, g in zip(words, gone.tolist()) if not g]
                 n_removed = n_words - len(words)
             out.append({"text": b" ".join(words).decode(), "n_words": n_words, "n_removed": n_removed})
