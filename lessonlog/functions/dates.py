@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Epoch seconds of 0001-01-01 and of 9999-12-31 23:59:59 UTC: the span a DATE holds.
 MIN_SECONDS = -62135596800
 MAX_SECONDS = 253402300799
+# Epoch seconds that a TIMESTAMP, which counts microseconds in 64 bits, can hold on either side of 1970.
+TIMESTAMP_SECONDS = 9223372036854
 
 
 def utc_day(seconds: Column) -> Column:
@@ -26,9 +28,14 @@ def local_day(seconds: Column, tz: str = "UTC") -> Column:
 
 
 def utc_hour_start(seconds: Column) -> Column:
-    """Start of the UTC hour holding epoch seconds, as a TIMESTAMP."""
-    ok = seconds.between(MIN_SECONDS, MAX_SECONDS)
-    return F.when(ok, F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))))
+    """Start of the UTC hour holding epoch seconds, as a TIMESTAMP; NULL if no TIMESTAMP can hold it."""
+    start = seconds - F.pmod(seconds, F.lit(3600))
+    return F.when(start.between(1 - TIMESTAMP_SECONDS, TIMESTAMP_SECONDS - 1), F.timestamp_seconds(start))
+
+
+def day_number(seconds: Column) -> Column:
+    """Whole UTC days since 1970-01-01 of epoch seconds, for any year."""
+    return F.floor(seconds / 86400)
 
 
 def day_text(day: Column, pattern: str = "yyyyMMdd") -> Column:

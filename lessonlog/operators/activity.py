@@ -50,6 +50,8 @@ def rolling_active_users(df: DataFrame) -> DataFrame:
     deltas = (
         _coverage_deltas(pairs, 7, "w").select("day", "w", F.lit(0).alias("m"))
         .unionByName(_coverage_deltas(pairs, 30, "m").select("day", F.lit(0).alias("w"), "m"))
+        # A day on which nobody's coverage starts or ends still needs its row.
+        .unionByName(dau.select("day", F.lit(0).alias("w"), F.lit(0).alias("m")))
         .groupBy("day").agg(F.sum("w").alias("w"), F.sum("m").alias("m"))
     )
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -141,7 +143,7 @@ def hourly_event_counts(df: DataFrame) -> DataFrame:
     rows = df.where(F.col("event_time").isNotNull())
     return rows.groupBy(utc_hour_start(F.col("event_time")).alias("hour_start"), "event_key").agg(
         F.count(F.lit(1)).alias("events")
-    ).where(F.col("hour_start").isNotNull())
+    )
 
 
 def time_to_first_order(df: DataFrame, chunk_seconds: int = 3600) -> DataFrame:

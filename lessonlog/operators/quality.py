@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlog.functions.dates import day_text, parse_day, utc_day
+from lessonlog.functions.dates import day_number, day_text, parse_day, utc_day
 from lessonlog.functions.ipv4 import is_ipv4
 from lessonlog.operators.predicates import flag
 from lessonlog.schema import BEHAVIOR_COLUMNS, JOURNEY_KEYS
@@ -46,7 +46,7 @@ def data_quality_summary(df: DataFrame) -> DataFrame:
 
 def late_event_report(df: DataFrame) -> DataFrame:
     """dt, lag_days, rows: load day minus the UTC day of the event time."""
-    lag = F.datediff(parse_day(F.col("dt")), utc_day(F.col("event_time")))
+    lag = F.unix_date(parse_day(F.col("dt"))) - day_number(F.col("event_time"))
     rows = df.where(F.col("event_time").isNotNull()).select("dt", lag.cast("int").alias("lag_days"))
     return rows.where(F.col("lag_days").isNotNull()).groupBy("dt", "lag_days").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lessonlog.functions.dates import utc_day
+from lessonlog.functions.dates import day_number, utc_day
 from lessonlog.operators.predicates import is_completed_video, key_is
 from lessonlog.operators.sequences import with_next, with_previous, with_running_last
 
 HOUR = 3600
 
 
+def _distinct(value: Column) -> Column:
+    return F.size(F.collect_set(value)).cast("bigint")
+
+
 def user_activity_summary(df: DataFrame) -> DataFrame:
-    """One profile row per uid: first/last event time, events, active days, videos, orders."""
+    """One profile row per uid: first/last event time, events, active days, videos, orders.
+
+    Days and videos are gathered as sets, which fold map-side and hold no more
+    than the calendar and the catalogue; distinct counts would copy every row.
+    """
     return df.groupBy("uid").agg(
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
         F.count(F.lit(1)).alias("events"),
-        F.countDistinct("dt").alias("active_days"),
-        F.countDistinct(F.when(key_is("startVideo"), F.col("video_id"))).alias("videos_started"),
-        F.countDistinct(F.when(is_completed_video(), F.col("video_id"))).alias("videos_completed"),
+        _distinct(F.col("dt")).alias("active_days"),
+        _distinct(F.when(key_is("startVideo"), F.col("video_id"))).alias("videos_started"),
+        _distinct(F.when(is_completed_video(), F.col("video_id"))).alias("videos_completed"),
         F.sum(F.when(key_is("completeOrder"), 1).otherwise(0)).cast("bigint").alias("orders"),
     )
 
@@ -102,8 +110,8 @@ def user_journey_paths(df: DataFrame, chunk_seconds: int = HOUR) -> DataFrame:
     than one hour of one user's steps before the final concatenation.
     """
     steps = df.where(F.col("event_time").isNotNull() & F.col("event_key").isNotNull()).select(
-        "uid", utc_day(F.col("event_time")).alias("day"), "event_time", "event_key"
-    ).where(F.col("day").isNotNull()).distinct()
+        "uid", day_number(F.col("event_time")).alias("day"), "event_time", "event_key"
+    ).distinct()
     steps = steps.withColumn("_chunk", F.floor(F.col("event_time") / chunk_seconds))
     prev = with_previous(steps, ["uid", "day"], ["event_time", "event_key"], ["event_key"], "_chunk")
     kept = prev.where(F.col("_prev").isNull() | (F.col("_prev.event_key") != F.col("event_key")))

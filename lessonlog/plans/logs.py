@@ -13,6 +13,7 @@ from lessonlog.operators.records import clean_lines, parse_events as parse_lines
 from lessonlog.plans.common import behavior, log_lines
 from lessonlog.schema import BEHAVIOR_COLUMNS, EVENT_FIELDS, EVENT_TIME, MAX_EVENT_TIME
 from lessonlog.sources.tables import read_event_log, work_dir, write_lines
+from lessonlog.plans.reports import check_day
 from lessonlog.sources.warehouse import read_back, write_day_partitions
 
 _SPLIT = "string_split(rtrim(value, chr(9)), chr(9))"
@@ -172,18 +173,24 @@ def cleaned_events(lines: DataFrame) -> DataFrame:
     return typed.withColumn("dt", day_text(utc_day(F.col("event_time"))))
 
 
-def load_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+def load_lines(lines: DataFrame, table_path: str, quarantine_path: str, day: str | None = None) -> None:
     """Load raw lines into the day-partitioned behaviour table at ``table_path``.
 
-    Valid lines with an unusable event time are appended to ``quarantine_path``
-    instead. Each day partition present in the input is replaced whole; other
-    days stay. The two writes read the input separately, so the input should
-    be a stable table or files.
+    With ``day`` (yyyyMMdd) only the events of that day are loaded and only its
+    partition is replaced, so late events of other days in the same log leave
+    those days alone. Without it the lines are taken as the whole history and
+    replace the whole table. Valid lines with an unusable event time go to
+    ``quarantine_path``, a folder per log file, which a rerun replaces. The
+    two writes read the input separately, so the input should be a stable
+    table or files.
     """
     events = cleaned_events(lines)
     loaded = events.where("_usable").select(*BEHAVIOR_COLUMNS, "log_file", "line_no")
-    write_day_partitions(loaded, table_path)
-    events.where(~F.col("_usable")).drop("_usable", "dt").write.mode("append").parquet(quarantine_path)
+    if day is None:
+        write_day_partitions(loaded, table_path, replace_all=True)
+    else:
+        write_day_partitions(loaded.where(F.col("dt") == check_day(day)), table_path)
+    write_day_partitions(events.where(~F.col("_usable")).drop("_usable", "dt"), quarantine_path, "log_file")
 
 
 def load_behavior_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,13 +69,14 @@ def late_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def sampled_events_by_key(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A seeded Bernoulli sample of behaviour rows, the same fraction for every event key.
 
-    Each row's draw hashes the seed with the row's file name and index in the
-    file, so the sample does not depend on how the scan is split.
+    Each row's draw hashes the seed with the row's file, by its path inside the
+    table, and index in the file, so the sample does not depend on how the
+    scan is split.
     """
     df = behavior(spark, base_dir)
     ided = df.select(
         "*",
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("_file"),
+        F.substring_index("_metadata.file_path", "user_behavior.parquet", -1).alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
     return ops.sampled_events_by_key(ided, fraction, seed, ["_file", "_row"]).drop("_file", "_row")

@@ -12,7 +12,7 @@ from lessonlog.functions.dates import parse_day
 from lessonlog.operators.engagement import course_study_counts
 from lessonlog.plans.common import behavior
 from lessonlog.sources.tables import work_dir
-from lessonlog.sources.warehouse import read_back, replace_table
+from lessonlog.sources.warehouse import replace_table, write_day_partitions
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -22,7 +22,8 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 
-REPORT_PREFIX = "app_course_study_analysis"
+#: Folder of the day reports under a report root, one partition ``dt=<day>`` each.
+REPORT_TABLE = "app_course_study_analysis"
 
 
 def check_day(day: str) -> str:
@@ -36,6 +37,11 @@ def check_day(day: str) -> str:
     return day
 
 
+def report_table(report_root: str) -> str:
+    """Where the reports of all days lie under ``report_root``."""
+    return f"{report_root.rstrip('/')}/{REPORT_TABLE}"
+
+
 def write_course_report(events: DataFrame, day: str, report_root: str) -> str:
     """Compute one day's report from behaviour rows and replace that day's report table.
 
@@ -44,8 +50,8 @@ def write_course_report(events: DataFrame, day: str, report_root: str) -> str:
     """
     check_day(day)
     report = course_study_counts(events.where(F.col("dt") == F.lit(day)))
-    path = f"{report_root.rstrip('/')}/{REPORT_PREFIX}_{day}"
-    replace_table(report, path)
+    path = f"{report_table(report_root)}/dt={day}"
+    replace_table(report.drop("dt"), path)
     return path
 
 
@@ -63,15 +69,23 @@ def course_study_report(spark: SparkSession, base_dir: str, day: str | None = No
     day = day if day is not None else latest_day(spark, base_dir)
     root = report_root or work_dir(spark, "course_report")
     path = write_course_report(behavior(spark, base_dir), day, root)
-    return read_back(spark, path, REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).option("basePath", report_table(root)).parquet(path)
 
 
 def course_study_backfill(spark: SparkSession, base_dir: str, report_root: str | None = None) -> DataFrame:
-    """Course reports of every day at once, one report folder per day, each replaced whole."""
+    """Course reports of every day in the table at once, each replacing that day's report.
+
+    A day without video events gets an empty report, as the daily job gives
+    it. Reports of days that the table lacks stay.
+    """
     root = report_root or work_dir(spark, "course_backfill")
-    report = course_study_counts(behavior(spark, base_dir))
-    report.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(root)
-    return spark.read.schema(REPORT_SCHEMA).parquet(root).select("watch_video_count", "complete_video_count", "dt")
+    events = behavior(spark, base_dir)
+    counts = course_study_counts(events)
+    write_day_partitions(counts, report_table(root))
+    days = events.where(parse_day(F.col("dt")).isNotNull()).select("dt").distinct()
+    for row in days.join(counts.select("dt"), "dt", "left_anti").toLocalIterator():
+        write_course_report(events, row["dt"], root)
+    return spark.read.schema(REPORT_SCHEMA).parquet(report_table(root)).select(*REPORT_SCHEMA.names)
 
 
 _COMPLETED = (

@@ -28,6 +28,7 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
+        self._newest: int | None = None
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -43,16 +44,25 @@ class SnapshotStore:
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
             return []
-        out = []
-        for status in fs.listStatus(root):
-            m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
+        done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, "v*/_SUCCESS"))
+        names = [_VERSION.match(status.getPath().getParent().getName()) for status in done]
+        return sorted(int(m.group(1)) for m in names if m)
 
     def latest(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
+        """The newest committed version.
+
+        The folder is listed once. After that only the versions that follow the
+        known one are looked for, so a commit costs the same after months.
+        """
+        fs, jvm = self._fs()
+        if self._newest is None:
+            versions = self.committed_versions()
+            self._newest = versions[-1] if versions else None
+        while self._newest is not None and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(self._version_path(self._newest + 1), "_SUCCESS")
+        ):
+            self._newest += 1
+        return self._newest
 
     def read(self, kind: str, version: int | None = None) -> DataFrame:
         """Table ``kind`` as of ``version`` (default: newest committed); empty if none."""
@@ -83,6 +93,7 @@ class SnapshotStore:
         for f in frames[1:]:
             combined = combined.unionByName(f, allowMissingColumns=True)
         combined.write.mode("overwrite").partitionBy("kind").parquet(self._version_path(version))
+        self._newest = version
         return version
 
 

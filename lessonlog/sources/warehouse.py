@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_day_partitions(df: DataFrame, path: str, partition: str = "dt") -> None:
+def write_day_partitions(df: DataFrame, path: str, partition: str = "dt", replace_all: bool = False) -> None:
     """Write ``df`` as Parquet partitioned by ``partition``, replacing only the partitions it holds.
 
     Dynamic partition overwrite: rerunning one day replaces that day's folder
     and leaves the other days as they are. The rows are first rebalanced on
     the partition column, so each task writes one day (adaptive execution
     splits a large day over several tasks and merges small ones) instead of
-    every task writing a small file for every day it happens to hold.
+    every task writing a small file for every day it happens to hold. With
+    ``replace_all`` the partitions that ``df`` lacks go as well.
     """
     (
         df.hint("rebalance", partition)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(partition)
         .parquet(path)
     )

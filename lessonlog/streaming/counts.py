@@ -86,7 +86,9 @@ def hourly_event_counts(
     """Start the hourly counts in update mode, upserting changed counts into the store."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.commit({"hourly": upsert(store.read("hourly"), batch, ["window_start", "event_key"])})
+        changed = batch.persist()  # used twice, evaluated once
+        store.commit({"hourly": upsert(store.read("hourly"), changed, ["window_start", "event_key"])})
+        changed.unpersist()
 
     return start(hourly_counts(stream, topic).writeStream.outputMode("update").foreachBatch(commit), checkpoint, trigger)
 

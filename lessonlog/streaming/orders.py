@@ -62,8 +62,9 @@ def running_totals(
     counts = enriched_orders(stream, ranges, topic, tz).groupBy("province", "dt").agg(F.count(F.lit(1)).alias("cnt"))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("province", "cnt", "dt")
+        changed = batch.select("province", "cnt", "dt").persist()  # used twice, evaluated once
         store.commit({"totals": upsert(store.read("totals"), changed, ["province", "dt"])})
+        changed.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(commit)
     return start(writer, checkpoint, trigger)

@@ -88,7 +88,7 @@ def test_command_line_clean_and_report(spark, sf0001, scratch_dir):
     assert [r.value for r in read_event_log(spark, out).collect()] == ["\t".join(FIELDS).replace("18701420001", "187xxx0001")]
     root = os.path.join(scratch_dir, "reports")
     assert main(["report", "20260315", "--base", sf0001, "--report-root", root]) == 0
-    rows = spark.read.schema(REPORT_SCHEMA).parquet(os.path.join(root, "app_course_study_analysis_20260315")).collect()
+    rows = spark.read.schema(REPORT_SCHEMA).parquet(os.path.join(root, "app_course_study_analysis")).collect()
     assert len(rows) <= 1 and all(r.dt == "20260315" for r in rows)
     with pytest.raises(ValueError):
         main(["report", "20260230", "--base", sf0001, "--report-root", root])
