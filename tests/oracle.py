@@ -9,6 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
+    "documents", "labels", "benchmark",
     "user_behavior", "behavior_log_lines", "behavior_messages", "ip_ranges",
     "topic_offsets", "order_totals", "cohort_specs",
 ]
