@@ -66,7 +66,7 @@ def log_count_ratios(sample: DataFrame, most: int) -> list[tuple[int, float]]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), dtype=np.int64)
-        for rows in slices(batches):
+        for rows in slices(batches, most=1 << 20):
             label = rows["label"].to_numpy()
             text, bucket = features(rows["text"].to_pylist())
             for k in (0, 1):
@@ -125,7 +125,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS, mo
     ratio = np.array([r for _, r in best])
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, most=1 << 20):
             text, feature = features(rows["text"].to_pylist(), place)
             cuts = np.searchsorted(text, np.arange(rows.num_rows + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(cuts, feature.astype(np.int32))
@@ -153,7 +153,7 @@ def score(docs: DataFrame, classifier: Classifier, text_col: str = "text", name:
     @F.arrow_udf("double")
     def toxic(texts: pa.Array) -> pa.Array:
         out = []
-        for rows in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        for rows in slices([pa.RecordBatch.from_arrays([texts], ["text"])], most=1 << 20):
             text, feature = features(rows["text"].to_pylist(), place)
             z = np.bincount(text, weights=weights[feature], minlength=rows.num_rows) + bias
             out.append(1 / (1 + np.exp(-np.clip(z, -700, 700))))
