@@ -39,6 +39,8 @@ FALSE_HIT = 50
 PIVOTS = 3
 #: Bits of the sketches: for each, whether an odd number of the shingles hash to it.
 SKETCH = 256
+#: Bits of the second sketches, by which pairs are sifted before their whole sets are fetched.
+WIDE_SKETCH = 2048
 
 
 class Plan(NamedTuple):
@@ -117,23 +119,23 @@ def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
     return [np.unique(runs(words.hashes[a:b], max(1, min(size, b - a)))) for a, b in cuts]
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    odd = np.bincount((shingles % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+def _sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _described(texts: DataFrame, size: int) -> DataFrame:
-    """Rows (doc_id, n, class, sketch): size, hash and sketch of each text's set."""
+    """Rows (doc_id, n, class, sketch, wide): size, hash and sketches of each text's set."""
 
     def run(batches):
         for rows in slices(batches):
             sets = shingle_sets(rows["text"].to_pylist(), size)
             names = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
             columns = [rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.int64())]
-            sketches = pa.array([_sketch(s).tolist() for s in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*columns, sketches], ["doc_id", "n", "class", "sketch"])
+            columns += [pa.array([_sketch(s, b) for s in sets], pa.list_(pa.int64())) for b in (SKETCH, WIDE_SKETCH)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "class", "sketch", "wide"])
 
-    return texts.mapInArrow(run, "doc_id long, n long, class long, sketch array<long>")
+    return texts.mapInArrow(run, "doc_id long, n long, class long, sketch array<long>, wide array<long>")
 
 
 def _indexed(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -158,8 +160,18 @@ def _possible(percent: int):
     return (least * 100 >= most * percent) & (apart * (100 + percent) <= (least + most) * (100 - percent))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, decided on the whole sets."""
+def _similar(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar, decided on the whole sets.
+
+    Sets in whose wide sketches too many bits differ cannot be similar, and are not fetched.
+    """
+    for side in ("a", "b"):
+        facts = classes.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("wide").alias(f"wide_{side}"))
+        pairs = pairs.join(facts, side)
+    differ = F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differ, F.lit(0), lambda total, n: total + n)
+    pairs = pairs.where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+    pairs = written(pairs, "likely-pairs")
     first = sets.select(F.col("class").alias("a"), F.col("shingles").alias("left"))
     second = sets.select(F.col("class").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
@@ -180,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     texts = id_and_text(docs)
     described = written(_described(texts, shingle), "shingle-sets")
     classes = described.where(F.col("n") > 0).groupBy("class").agg(
-        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")
     )
     classes = written(classes, "classes")
     rows = written(_indexed(texts, shingle, percent), "index-keys")
@@ -217,7 +229,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
         apart = apart if turn < PIVOTS else apart & (F.col("a.class") < F.col("b.class"))
         pairs = members.alias("a").join(others.alias("b"), apart)
         pairs = pairs.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
-        new = written(_similar(pairs, sets, percent), "links")
+        new = written(_similar(pairs, classes, sets, percent), "links")
         if new.isEmpty():
             continue
         edges = new if edges is None else edges.unionByName(new)
