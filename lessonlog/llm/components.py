@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlog.llm.frames import written
+from lessonlog.llm.frames import discard, written
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -16,6 +16,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     both = written(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
     labels = written(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels")
+    old = labels
     while True:
         near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("near"))
         offered = labels.join(near, labels["node"] == near["a"]).select("node", "label", F.least("label", "near").alias("best"))
@@ -24,6 +25,9 @@ def components(edges: DataFrame) -> DataFrame:
             offered.join(hop, offered["best"] == hop["via"]).select("node", "label", F.least("best", "far").alias("new")),
             "labels",
         )
-        labels = moved.select("node", F.col("new").alias("label"))
-        if moved.where(F.col("new") < F.col("label")).isEmpty():
+        done = moved.where(F.col("new") < F.col("label")).isEmpty()
+        discard(old)
+        old, labels = moved, moved.select("node", F.col("new").alias("label"))
+        if done:
+            discard(both)
             return labels

@@ -7,11 +7,14 @@ import zstandard
 
 
 def pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    """All first bytes, then all second ones and so on, since the high bytes of small numbers compress to nothing."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(blob: bytes, dtype) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(blob), dtype=dtype)
+    planes = np.frombuffer(zstandard.decompress(blob), dtype=np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
 def pack_sorted(values: np.ndarray) -> bytes:

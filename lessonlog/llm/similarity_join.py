@@ -28,13 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonlog.llm.components import components
-from lessonlog.llm.frames import id_and_text, slices, written
+from lessonlog.llm.frames import discard, id_and_text, slices, written
+from lessonlog.llm.packed import pack, pack_sorted, part_edges, parts_for, unpack, unpack_sorted
 from lessonlog.llm.words import hashed_words, mixed, runs
 
 #: Bands grow by this factor.
 BAND = 1.5
 #: Weight of a likely false candidate against that of one index entry.
 FALSE_HIT = 50
+#: Index entries that are dealt out together, and about how many are merged in one task.
+BLOCK, MERGED = 1 << 20, 1 << 21
 #: Times that groups are compared with one member before pairs are.
 PIVOTS = 3
 #: Bits of the sketches: for each, whether an odd number of the shingles hash to it.
@@ -124,59 +127,147 @@ def _sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _class_of(shingles: np.ndarray) -> int:
+    """The name of all texts with this set."""
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
 def _described(texts: DataFrame, size: int) -> DataFrame:
     """Rows (doc_id, n, class, sketch, wide): size, hash and sketches of each text's set."""
 
     def run(batches):
         for rows in slices(batches):
             sets = shingle_sets(rows["text"].to_pylist(), size)
-            names = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
-            columns = [rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.int64())]
+            columns = [rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_class_of, sets), pa.int64())]
             columns += [pa.array([_sketch(s, b) for s in sets], pa.list_(pa.int64())) for b in (SKETCH, WIDE_SKETCH)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "class", "sketch", "wide"])
 
     return texts.mapInArrow(run, "doc_id long, n long, class long, sketch array<long>, wide array<long>")
 
 
-def _indexed(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Rows (class, key) for every key of every text."""
+def _entries(batches, size: int, percent: int):
+    """The index entries of all texts as arrays of keys and of classes, about ``BLOCK`` at a time and by key."""
+    keys, names, held = [], {}, 0
 
-    def run(batches):
-        for rows in slices(batches):
-            sets = [s for s in shingle_sets(rows["text"].to_pylist(), size) if len(s)]
-            keys = [index_keys(s, percent) for s in sets]
-            names = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
-            every = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-            owners = np.repeat(np.array(names, dtype=np.int64), [len(k) for k in keys])
-            yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(every.view(np.int64))], ["class", "key"])
+    def block():
+        every, owners = np.concatenate(keys), np.repeat(np.array(list(names), np.int64), [len(k) for k in keys])
+        order = np.argsort(every)
+        return every[order], owners[order]
 
-    return texts.mapInArrow(run, "class long, key long")
+    for rows in slices(batches):
+        for shingles in shingle_sets(rows["text"].to_pylist(), size):
+            name = _class_of(shingles)
+            if len(shingles) and name not in names:
+                names[name] = True
+                keys.append(index_keys(shingles, percent))
+                held += len(keys[-1])
+            if held >= BLOCK:
+                yield block()
+                keys, names, held = [], {}, 0
+    if held:
+        yield block()
 
 
-def _possible(percent: int):
-    """Whether sets a and b can be similar, by their sizes and sketches."""
-    least, most = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
-    apart = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH // 64))
-    return (least * 100 >= most * percent) & (apart * (100 + percent) <= (least + most) * (100 - percent))
+def _packed_entries(part: int, kind: int, keys: np.ndarray, owners: np.ndarray) -> dict:
+    names, place = np.unique(owners, return_inverse=True)
+    blobs = {"keys": pack_sorted(keys), "names": pack(names), "place": pack(place.astype(np.uint32))}
+    return {"part": part, "kind": kind} | blobs
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, decided on the whole sets.
+def _candidates(texts: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
+    """Rows (class, key): every key that several classes have, under each of them.
 
-    Sets in whose wide sketches too many bits differ cannot be similar, and are not fetched.
+    Entries are merged by range of keys and travel there as packed arrays. A key
+    that several classes of one block have needs no merging: those entries are
+    spread over all tasks, and the range only gets to know the key. So a task
+    gets one entry of a key from each block at most, however common the key.
     """
-    for side in ("a", "b"):
-        facts = classes.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("wide").alias(f"wide_{side}"))
-        pairs = pairs.join(facts, side)
-    differ = F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(differ, F.lit(0), lambda total, n: total + n)
-    pairs = pairs.where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
-    pairs = written(pairs, "likely-pairs")
+    columns = "part int, kind int, keys binary, names binary, place binary"
+    schema = pa.schema([("part", pa.int32()), ("kind", pa.int32())] + [(c, pa.binary()) for c in ("keys", "names", "place")])
+    single, known, settled = range(3)
+
+    def deal(batches):
+        for keys, owners in _entries(batches, size, percent):
+            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            copies = np.diff(first, append=len(keys))
+            several = np.repeat(copies > 1, copies)
+            out = [_packed_entries(int(keys[0] % np.uint64(parts)), settled, keys[several], owners[several])]
+            for kind, rows in ((single, first[copies == 1]), (known, first[copies > 1])):
+                edges = part_edges(keys[rows], parts)
+                for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+                    if a < b:
+                        cut = rows[a:b]
+                        out.append(_packed_entries(part, kind, keys[cut], owners[cut] if kind == single else owners[:0]))
+            yield pa.RecordBatch.from_pylist(out, schema)
+
+    def merge(table: pa.Table) -> pa.Table:
+        held = {kind: [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] for kind in (single, known, settled)}
+        for row in table.to_pylist():
+            names, place = unpack(row["names"], np.int64), unpack(row["place"], np.uint32)
+            held[row["kind"]].append((unpack_sorted(row["keys"]), names[place]))
+        keys, owners = (np.concatenate(x) for x in zip(*held[single]))
+        order = np.lexsort((owners, keys))
+        keys, owners = keys[order], owners[order]
+        new = np.diff(keys, prepend=~keys[:1]) != 0
+        other = new | (np.diff(owners, prepend=owners[:1]) != 0)
+        keys, owners, new = keys[other], owners[other], new[other]
+        copies = np.diff(np.flatnonzero(new), append=len(keys))
+        shared = np.repeat(copies > 1, copies) | np.isin(keys, np.concatenate([k for k, _ in held[known]]))
+        done = held[settled]
+        every = np.concatenate([keys[shared]] + [k for k, _ in done]).view(np.int64)
+        return pa.table({"class": np.concatenate([owners[shared]] + [o for _, o in done]), "key": every})
+
+    return texts.mapInArrow(deal, columns).groupBy("part").applyInArrow(merge, "class long, key long")
+
+
+def _differ_little(percent: int, bits: int):
+    """Whether sets can be similar by their sizes ``n_a`` and ``n_b`` and sketches ``s_a`` and ``s_b``."""
+    apart = sum(F.bit_count(F.col("s_a")[i].bitwiseXOR(F.col("s_b")[i])) for i in range(bits // 64))
+    return apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+
+
+def _pairs_left(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Rows (class, other) for the members of a key that are still apart and may be similar by size and sketch."""
+    left = members.join(classes.select("class", F.col("n").alias("n_a"), F.col("sketch").alias("s_a")), "class")
+    right = left.select("key", *(F.col(c).alias(d) for c, d in zip(("class", "label", "n_a", "s_a"), ("other", "apart", "n_b", "s_b"))))
+    alike = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & _differ_little(percent, SKETCH)
+    return left.join(right, "key").where((F.col("class") < F.col("other")) & (F.col("label") != F.col("apart")) & alike)
+
+
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may be similar by their sizes and sketches, of which the small ones go first."""
+    for sketch, bits in (("sketch", SKETCH), ("wide", WIDE_SKETCH)):
+        for side in ("a", "b"):
+            facts = classes.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col(sketch).alias(f"s_{side}"))
+            pairs = pairs.join(facts, side)
+        sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+        pairs = pairs.where(sizes & _differ_little(percent, bits)).select("a", "b")
+    return pairs
+
+
+def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The likely pairs (a, b) whose whole sets are similar."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
+    needed = written(needed.select("class", F.col("first_id").alias("doc_id")), "needed-texts")
+
+    def take_sets(batches):
+        for part in slices(batches):
+            sets = shingle_sets(part["text"].to_pylist(), shingle)
+            rows = [part["class"], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
+            # Where an id has several texts, each class keeps its own.
+            own = pa.array([_class_of(s) == c for s, c in zip(sets, part["class"].to_pylist())], pa.bool_())
+            yield pa.RecordBatch.from_arrays(rows, ["class", "shingles"]).filter(own)
+
+    sets = texts.join(needed, "doc_id").mapInArrow(take_sets, "class long, shingles array<long>")
+    sets = written(sets.dropDuplicates(["class"]), "whole-sets")
     first = sets.select(F.col("class").alias("a"), F.col("shingles").alias("left"))
     second = sets.select(F.col("class").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
     either = F.size("left") + F.size("right") - both
-    return pairs.join(first, "a").join(second, "b").where(both * 100 >= either * percent).select("a", "b")
+    links = pairs.join(first, "a").join(second, "b").where(both * 100 >= either * percent).select("a", "b")
+    links = written(links, "links")
+    discard(needed, sets)
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -186,61 +277,50 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     a-z, have a Jaccard similarity of at least ``percent`` / 100.
     ``component_id`` is the smallest doc_id that links reach. A text with fewer
     words is one shingle; a null text or one without words has none and is
-    alone. Rows without an id can link others, and have the smallest id of
-    their group. Sets are told apart by a 64-bit hash.
+    alone. Rows without an id link no others; they are in the group of a row
+    with the same set, or in none. Sets are told apart by a 64-bit hash.
     """
     texts = id_and_text(docs)
     described = written(_described(texts, shingle), "shingle-sets")
-    classes = described.where(F.col("n") > 0).groupBy("class").agg(
-        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")
+    texts = texts.where("doc_id is not null")
+    classes = described.where("n > 0 and doc_id is not null").groupBy("class").agg(
+        F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "sketch", "wide"))
     )
     classes = written(classes, "classes")
-    rows = written(_indexed(texts, shingle, percent), "index-keys")
-    owners = rows.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    # Written before the join, so that Spark can split the rows of a key that very many sets share.
-    shared = written(owners.where(F.col("low") < F.col("high")).select("key"), "shared-keys")
-    found = written(rows.join(shared, "key").distinct(), "candidates")
-
-    needed = found.select("class").distinct().join(classes, "class").select("class", F.col("first_id").alias("doc_id"))
-
-    def take_sets(batches):
-        for part in slices(batches):
-            lists = [s.view(np.int64) for s in shingle_sets(part["text"].to_pylist(), shingle)]
-            yield pa.RecordBatch.from_arrays([part["class"], pa.array(lists, pa.list_(pa.int64()))], ["class", "shingles"])
-
-    sets = written(
-        texts.join(needed, "doc_id").mapInArrow(take_sets, "class long, shingles array<long>"), "whole-sets"
-    )
-    groups = classes.select("class", "n", "sketch", F.col("class").alias("label"))
+    # A set has about as many index keys as shingles, or fewer.
+    parts = parts_for(classes.agg(F.sum("n")).first()[0] or 1, MERGED)
+    found = written(_candidates(texts, shingle, percent, parts).distinct(), "candidates")
+    groups = classes.select("class", F.col("class").alias("label"))
     edges = None
     for turn in range(PIVOTS + 1):
-        members = found.join(groups, "class")
-        open_keys = members.groupBy("key").agg(
-            F.min("label").alias("low"), F.max("label").alias("high"),
-            F.min_by(F.struct("class", "n", "sketch", "label"), F.xxhash64("class", F.lit(turn))).alias("pivot"),
-        )
-        open_keys = written(open_keys.where(F.col("low") < F.col("high")).select("key", "pivot.*"), "open-groups")
-        if open_keys.isEmpty():
-            break
-        found = written(found.join(open_keys.select("key"), "key", "left_semi"), "candidates")
         members = written(found.join(groups, "class"), "members")
-        others = open_keys if turn < PIVOTS else members
-        apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.label") != F.col("b.label")) & _possible(percent)
-        apart = apart if turn < PIVOTS else apart & (F.col("a.class") < F.col("b.class"))
-        pairs = members.alias("a").join(others.alias("b"), apart)
-        pairs = pairs.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
-        new = written(_similar(pairs, classes, sets, percent), "links")
+        discard(found)
+        pivot = F.min_by(F.struct("class", "label"), F.xxhash64("class", F.lit(turn)))
+        pivots = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), pivot.alias("pivot"))
+        pivots = written(pivots.where("low < high").select("key", "pivot"), "open-groups")
+        both = members.join(pivots, "key").where(F.col("class") != F.col("pivot.class"))
+        # A pivot is compared with its whole group, and then leaves it.
+        found = written(both.select("class", "key"), "candidates")
+        if turn < PIVOTS:
+            both = both.where(F.col("label") != F.col("pivot.label")).select("class", F.col("pivot.class").alias("other"))
+        else:
+            both = _pairs_left(members.join(pivots.select("key"), "key", "left_semi"), classes, percent)
+        pairs = both.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
+        pairs = written(_likely(pairs, classes, percent), "likely-pairs")
+        discard(members, pivots)
+        new = _similar(pairs, classes, texts, shingle, percent)
+        discard(pairs)
         if new.isEmpty():
             continue
         edges = new if edges is None else edges.unionByName(new)
         labels = components(edges).withColumnRenamed("node", "class")
-        groups = written(
-            classes.join(labels, "class", "left").select("class", "n", "sketch", F.coalesce("label", "class").alias("label")),
-            "groups",
-        )
-    firsts = classes.select("class", "first_id").join(groups.select("class", "label"), "class")
+        groups = classes.select("class").join(labels, "class", "left")
+        groups = written(groups.select("class", F.coalesce("label", "class").alias("label")), "groups")
+    discard(found)
+    firsts = classes.select("class", "first_id").join(groups, "class")
     smallest = firsts.groupBy("label").agg(F.min("first_id").alias("component_id"))
     named = written(groups.join(smallest, "label").select("class", "component_id"), "components")
+    discard(classes)
     return described.join(named, "class", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
