@@ -7,7 +7,9 @@ than U segments, at least one segment is equal in both. Each set is indexed
 under its segments. A segment can instead be indexed together with all its
 variants that lack one shingle; it then finds sets that differ there by one
 shingle and counts for two. How many segments are of which kind is chosen for
-each band of set sizes by cost. Candidates are verified on the whole sets.
+each band of set sizes by cost. Some more segments than needed are made, so
+that each set can leave out as many of its most common keys: of the keys that
+similar sets share, the rarest stays. Candidates are verified on the whole sets.
 
 Pairs within a group are never listed as such. Each group is first compared
 with one of its members, several times, and what that links is one component.
@@ -24,7 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonlog.llm.components import components
@@ -40,18 +42,24 @@ FALSE_HIT = 50
 BLOCK, MERGED = 1 << 20, 1 << 21
 #: Times that groups are compared with one member before pairs are.
 PIVOTS = 3
-#: Bits of the sketches: for each, whether an odd number of the shingles hash to it.
+#: One more segment is made for so many, and a common key left out.
+PER_COMMON = 8
+#: Bits of the small sketches: for each, whether an odd number of the shingles hash to it. Wide ones grow with the set.
 SKETCH = 256
-#: Bits of the second sketches, by which pairs are sifted before their whole sets are fetched.
-WIDE_SKETCH = 2048
 
 
 class Plan(NamedTuple):
-    """Segments of a size band: the first ``near`` come with variants; ``spare`` exact ones may be left out."""
+    """Segments of a size band: the first ``near`` come with variants.
+
+    Of these, ``thin`` may have no more than one shingle, which says nothing if left out. Of the exact
+    ones, ``spare`` may be left out if they are empty, and ``common`` if many sets have them.
+    """
 
     segments: int
     near: int
+    thin: int
     spare: int
+    common: int
 
 
 def most_differences(percent: int, sizes: int) -> int:
@@ -66,15 +74,19 @@ def plan(band: int, percent: int) -> Plan:
     differ = most_differences(percent, 2 * largest)
     options = []
     if not differ:
-        return Plan(1, 0, 0)
+        return Plan(1, 0, 0, 0, 0)
     for near in range(differ // 2 + 2):
-        # Sets of the band's lower end have this share of empty segments, which would match by chance.
-        empty = math.exp(-largest / BAND / (differ + 1))
+        # Sets of the band's lower end have these shares of empty and thin segments, which would match by chance.
+        shortest = largest / BAND / (differ + 1)
+        empty = math.exp(-shortest)
+        expected = near * empty * (1 + shortest)
+        thin = min(near, math.ceil(expected + 2 * math.sqrt(expected)))
         spare = math.ceil((differ + 1) * empty * 1.5) if differ > 3 else 0
-        exact = max(differ + 1 + spare - 2 * near, 0)
+        common = math.ceil(differ / PER_COMMON)
+        exact = max(differ + 1 + spare + common - 2 * (near - thin), 0)
         length = largest / (exact + near)
         cost = exact + near * (1 + length) + FALSE_HIT * (exact + near) * math.exp(-length)
-        options.append((cost, Plan(exact + near, near, spare if exact else 0)))
+        options.append((cost, Plan(exact + near, near, thin, spare, common)))
     return min(options)[1]
 
 
@@ -92,11 +104,22 @@ def bands_of(size: int, percent: int) -> list[int]:
     return [band, band + 1] if size * 100 >= percent * band_start(band + 1) else [band]
 
 
+def common_keys(size: int, percent: int) -> list[int]:
+    """How many of its most common exact keys a set may leave out in its even and in its odd band."""
+    most = [0, 0]
+    for band in bands_of(size, percent):
+        most[band & 1] = plan(band, percent).common
+    return most
+
+
 def index_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The keys under which a set is indexed; similar sets share one."""
+    """The keys under which a set is indexed; similar sets share one.
+
+    The last bit tells even from odd bands, and the one before it is set for segments with variants.
+    """
     keys = []
     for band in bands_of(len(shingles), percent):
-        segments, near, spare = plan(band, percent)
+        segments, near, thin, spare, _ = plan(band, percent)
         value = mixed(shingles + np.uint64(band + 1))
         segment = (value % np.uint64(segments)).astype(np.int64)
         value = mixed(value)
@@ -104,14 +127,20 @@ def index_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         np.add.at(sums, segment, value)
         salt = mixed(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
         used = np.ones(segments, dtype=bool)
-        empty = np.bincount(segment, minlength=segments) == 0
+        length = np.bincount(segment, minlength=segments)
+        empty = length == 0
+        inside = segment < near
+        if (length[:near] < 2).sum() <= thin:
+            used[:near] = ~empty[:near]
+            inside &= length[segment] > 1
         if empty[near:].sum() <= spare:
-            # Similar sets have more than ``spare`` equal exact segments, so one that is not empty.
+            # Similar sets have more than ``spare + common`` equal exact segments, so more than ``common`` not empty.
             used[near:] = ~empty[near:]
-        keys.append(mixed(sums + salt)[used])
+        kind = np.where(np.arange(segments) < near, 2, 0).astype(np.uint64) + np.uint64(band & 1)
+        keys.append((mixed(sums + salt) & ~np.uint64(3) | kind)[used])
         if near:
-            inside = segment < near
-            keys.append(mixed(sums[segment[inside]] - value[inside] + salt[segment[inside]]))
+            lacking = mixed(sums[segment[inside]] - value[inside] + salt[segment[inside]])
+            keys.append(lacking & ~np.uint64(3) | kind[0])
     return np.unique(np.concatenate(keys))
 
 
@@ -132,17 +161,21 @@ def _class_of(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _described(texts: DataFrame, size: int) -> DataFrame:
-    """Rows (doc_id, n, class, sketch, wide): size, hash and sketches of each text's set."""
+def _described(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Rows (doc_id, n, class, sketch, wide, common): size, hash, sketches and ``common_keys`` of each text's set."""
 
     def run(batches):
         for rows in slices(batches):
             sets = shingle_sets(rows["text"].to_pylist(), size)
             columns = [rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_class_of, sets), pa.int64())]
-            columns += [pa.array([_sketch(s, b) for s in sets], pa.list_(pa.int64())) for b in (SKETCH, WIDE_SKETCH)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "class", "sketch", "wide"])
+            columns.append(pa.array([_sketch(s, SKETCH) for s in sets], pa.list_(pa.int64())))
+            columns.append(pa.array([_sketch(s, max(SKETCH, 1 << len(s).bit_length())) for s in sets], pa.list_(pa.int64())))
+            columns.append(pa.array([common_keys(len(s), percent) for s in sets], pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "class", "sketch", "wide", "common"])
 
-    return texts.mapInArrow(run, "doc_id long, n long, class long, sketch array<long>, wide array<long>")
+    return texts.mapInArrow(
+        run, "doc_id long, n long, class long, sketch array<long>, wide array<long>, common array<int>"
+    )
 
 
 def _entries(batches, size: int, percent: int):
@@ -220,28 +253,55 @@ def _candidates(texts: DataFrame, size: int, percent: int, parts: int) -> DataFr
     return texts.mapInArrow(deal, columns).groupBy("part").applyInArrow(merge, "class long, key long")
 
 
-def _differ_little(percent: int, bits: int):
-    """Whether sets can be similar by their sizes ``n_a`` and ``n_b`` and sketches ``s_a`` and ``s_b``."""
-    apart = sum(F.bit_count(F.col("s_a")[i].bitwiseXOR(F.col("s_b")[i])) for i in range(bits // 64))
-    return apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+def _rarer_keys(found: DataFrame, classes: DataFrame) -> DataFrame:
+    """``found`` without the keys that a class may leave out for being its most common."""
+    counts = written(found.groupBy("key").agg(F.count(F.lit(1)).alias("holders")), "key-counts")
+    rows = found.join(counts, "key").join(classes.select("class", "common"), "class")
+    kind = F.col("key").bitwiseAND(F.lit(3))
+    place = F.row_number().over(Window.partitionBy("class", kind).orderBy(F.desc("holders"), "key"))
+    kept = (kind >= 2) | (F.col("place") > F.get("common", kind.cast("int")))
+    rarer = written(rows.withColumn("place", place).where(kept).select("class", "key"), "candidates")
+    discard(found, counts)
+    return rarer
+
+
+def _folded(sketch: str, other: str):
+    """``sketch`` at the length of ``other``, which is as long or half as long where sets can be similar."""
+    half = (F.size(sketch) / 2).cast("int")
+    halves = F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(sketch) > F.size(other), halves).otherwise(F.col(sketch))
+
+
+def _differ_little(apart, percent: int):
+    """Whether sets of ``n_a`` and ``n_b`` shingles can be similar if their sketches are ``apart`` in so many bits."""
+    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    return sizes & (apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+
+
+def _small_apart():
+    return sum(F.bit_count(F.col("s_a")[i].bitwiseXOR(F.col("s_b")[i])) for i in range(SKETCH // 64))
+
+
+def _wide_apart():
+    differ = F.zip_with(_folded("s_a", "s_b"), _folded("s_b", "s_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differ, F.lit(0), lambda total, n: total + F.coalesce(n, F.lit(0)))
 
 
 def _pairs_left(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Rows (class, other) for the members of a key that are still apart and may be similar by size and sketch."""
     left = members.join(classes.select("class", F.col("n").alias("n_a"), F.col("sketch").alias("s_a")), "class")
     right = left.select("key", *(F.col(c).alias(d) for c, d in zip(("class", "label", "n_a", "s_a"), ("other", "apart", "n_b", "s_b"))))
-    alike = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & _differ_little(percent, SKETCH)
+    alike = _differ_little(_small_apart(), percent)
     return left.join(right, "key").where((F.col("class") < F.col("other")) & (F.col("label") != F.col("apart")) & alike)
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that may be similar by their sizes and sketches, of which the small ones go first."""
-    for sketch, bits in (("sketch", SKETCH), ("wide", WIDE_SKETCH)):
+    for sketch, apart in (("sketch", _small_apart()), ("wide", _wide_apart())):
         for side in ("a", "b"):
             facts = classes.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col(sketch).alias(f"s_{side}"))
             pairs = pairs.join(facts, side)
-        sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-        pairs = pairs.where(sizes & _differ_little(percent, bits)).select("a", "b")
+        pairs = pairs.where(_differ_little(apart, percent)).select("a", "b")
     return pairs
 
 
@@ -281,15 +341,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     with the same set, or in none. Sets are told apart by a 64-bit hash.
     """
     texts = id_and_text(docs)
-    described = written(_described(texts, shingle), "shingle-sets")
+    described = written(_described(texts, shingle, percent), "shingle-sets")
     texts = texts.where("doc_id is not null")
     classes = described.where("n > 0 and doc_id is not null").groupBy("class").agg(
-        F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "sketch", "wide"))
+        F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "sketch", "wide", "common"))
     )
     classes = written(classes, "classes")
     # A set has about as many index keys as shingles, or fewer.
     parts = parts_for(classes.agg(F.sum("n")).first()[0] or 1, MERGED)
     found = written(_candidates(texts, shingle, percent, parts).distinct(), "candidates")
+    found = _rarer_keys(found, classes)
     groups = classes.select("class", F.col("class").alias("label"))
     edges = None
     for turn in range(PIVOTS + 1):

@@ -133,6 +133,16 @@ def test_similarity_groups(docs, rows, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def _rarer_keys(shingles, percent):
+    """The keys of a set without those it may leave out, if larger keys were more common."""
+    keys = similarity_join.index_keys(shingles, percent)
+    kept = [keys[keys & np.uint64(2) > 0]]
+    for odd, most in enumerate(similarity_join.common_keys(len(shingles), percent)):
+        exact = keys[keys & np.uint64(3) == odd]
+        kept.append(exact[: max(len(exact) - most, 0)])
+    return np.concatenate(kept)
+
+
 @pytest.mark.parametrize("percent", [70, 80, 90])
 def test_similar_sets_share_a_key(percent):
     rng = np.random.default_rng(percent)
@@ -145,7 +155,7 @@ def test_similar_sets_share_a_key(percent):
             a, b = pool[:n], np.concatenate((pool[gone:n], pool[n : n + int(rng.integers(0, most - gone + 1))]))
             both = max(n - gone, 0)
             if both and both * 100 >= percent * (len(a) + len(b) - both):
-                assert np.intersect1d(similarity_join.index_keys(a, percent), similarity_join.index_keys(b, percent)).size
+                assert np.intersect1d(_rarer_keys(a, percent), _rarer_keys(b, percent)).size
 
 
 def test_components_of_a_chain(spark):
