@@ -133,6 +133,16 @@ def test_similarity_groups(docs, rows, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_similarity_of_rows_with_missing_and_repeated_ids(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(7, long), (7, "another text under one id"), (3, long + " more"), (None, long), (None, "a text of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = similarity_join.near_duplicate_groups(docs, 3, 90).collect()
+    assert sorted((r.n_shingles, r.doc_id or 0, r.component_id or 0) for r in got) == [
+        (3, 0, 0), (3, 7, 7), (58, 0, 3), (58, 7, 3), (59, 3, 3)
+    ]
+
+
 def _rarer_keys(shingles, percent):
     """The keys of a set without those it may leave out, if larger keys were more common."""
     keys = similarity_join.index_keys(shingles, percent)
