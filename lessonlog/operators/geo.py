@@ -14,6 +14,8 @@ shuffled on the block key (AQE splits a hot block).
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +71,14 @@ class OverlappingRangesError(ValueError):
     """Raised when ranges of one language overlap, which would place an address twice."""
 
 
-def checked_range_blocks(ranges: DataFrame, lang: str) -> tuple[DataFrame, int]:
+class RangeBlocks(NamedTuple):
+    """Range blocks of one language that were found free of overlaps, and their number."""
+
+    blocks: DataFrame
+    rows: int
+
+
+def checked_range_blocks(ranges: DataFrame, lang: str = "CN") -> RangeBlocks:
     """Blocks of one language's ranges and their row count; fails on overlapping ranges.
 
     One small job over the range table measures the block rows and counts
@@ -85,12 +94,12 @@ def checked_range_blocks(ranges: DataFrame, lang: str) -> tuple[DataFrame, int]:
     ).first()
     if stats["overlaps"]:
         raise OverlappingRangesError(f"{stats['overlaps']} overlapping IP ranges for lang {lang!r}")
-    return blocks.select("block", "ip_start", "ip_end", "region"), int(stats["rows"])
+    return RangeBlocks(blocks.select("block", "ip_start", "ip_end", "region"), int(stats["rows"]))
 
 
 def with_region(
     df: DataFrame,
-    ranges: DataFrame,
+    ranges: DataFrame | RangeBlocks,
     ip: Column | str = "ip",
     lang: str = "CN",
     out: str = "region",
@@ -100,9 +109,10 @@ def with_region(
 
     The address is parsed as strict dotted IPv4; anything else, an address in
     a gap, and NULL give '未知'. Works on batch and streaming DataFrames (a
-    stream-static join).
+    stream-static join). Callers that place many batches check the ranges once
+    and pass the ``RangeBlocks``, whose language then holds.
     """
-    blocks, rows = checked_range_blocks(ranges, lang)
+    blocks, rows = ranges if isinstance(ranges, RangeBlocks) else checked_range_blocks(ranges, lang)
     ip_col = F.col(ip) if isinstance(ip, str) else ip
     left = df.withColumn("_ipn", ipv4_number(ip_col)).withColumn("_blk", F.shiftright(F.col("_ipn"), 16))
     right = blocks.select(

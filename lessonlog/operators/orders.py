@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lessonlog.functions.dates import day_text, local_day, parse_day
 from lessonlog.functions.fields import event_time_value, is_valid_line, nth_field
-from lessonlog.operators.geo import with_region
+from lessonlog.operators.geo import RangeBlocks, with_region
 from lessonlog.operators.predicates import key_is
 from lessonlog.schema import EVENT_KEY, EVENT_TIME, IP, OPEN_DAY_SECONDS
 
@@ -25,7 +25,7 @@ def order_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     return timed.where(F.col("event_time").isNotNull())
 
 
-def key_by_day_region(orders: DataFrame, ranges: DataFrame, tz: str = "UTC", lang: str = "CN") -> DataFrame:
+def key_by_day_region(orders: DataFrame, ranges: DataFrame | RangeBlocks, tz: str = "UTC", lang: str = "CN") -> DataFrame:
     """Add ``dt`` (yyyy-MM-dd day of event_time in ``tz``) and ``province`` (region of ip or '未知')."""
     dated = orders.withColumn("dt", day_text(local_day(F.col("event_time"), tz), "yyyy-MM-dd"))
     return with_region(dated, ranges, "ip", lang, out="province")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,10 +80,7 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
         root = tempfile.mkdtemp(prefix="lessonlog-")
         spark.sparkContext.setCheckpointDir(root)
-    root = root.rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:") :]
-    return os.path.join(root, "lessonlog", f"{purpose}-{uuid.uuid4().hex}")
+    return f"{root.rstrip('/')}/lessonlog/{purpose}-{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lessonlog.operators.geo import RangeBlocks, checked_range_blocks
 from lessonlog.operators.offsets import advance_offsets, batch_offset_ranges, unread_messages
 from lessonlog.operators.orders import filter_recent_days, key_by_day_region, order_messages, orders_by_day_region
 from lessonlog.schema import EVENT_TOPIC, OPEN_DAY_SECONDS
@@ -73,7 +74,7 @@ def running_totals(
 def monitor_batch(
     batch: DataFrame,
     store: SnapshotStore,
-    ranges: DataFrame,
+    ranges: DataFrame | RangeBlocks,
     now_seconds: float,
     topic: str = EVENT_TOPIC,
     tz: str = "UTC",
@@ -110,12 +111,13 @@ def monitor_orders(
     """Start the order monitor: raw messages of ``topic`` to totals and offsets, committed together.
 
     ``now`` is read once per batch (epoch seconds); a day is updated while it
-    began less than 48 hours before it.
+    began less than 48 hours before it. The IP ranges are checked once, at the start.
     """
     raw = stream.where(F.col("topic") == topic)
+    blocks = checked_range_blocks(ranges)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        monitor_batch(batch, store, ranges, now(), topic, tz)
+        monitor_batch(batch, store, blocks, now(), topic, tz)
 
     writer = raw.writeStream.foreachBatch(commit)
     return start(writer, checkpoint, trigger)
