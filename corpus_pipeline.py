@@ -28,8 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share."""
-    cut = line_dedup.drop_repeated_lines(docs.drop("n_chars"))
+    """Documents in which a line that ten or more of them share stays only where it comes first.
+
+    So one of many copies of a text keeps its lines.
+    """
+    cut = line_dedup.drop_repeated_lines(docs.drop("n_chars"), keep_first=True)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
