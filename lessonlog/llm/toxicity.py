@@ -86,22 +86,52 @@ def log_count_ratios(sample: DataFrame, most: int) -> list[tuple[int, float]]:
 
 def fit_logistic(
     row: np.ndarray, feature: np.ndarray, value: np.ndarray, label: np.ndarray, row_weight: np.ndarray,
-    size: int, penalty: float = 1e-3, steps: int = 300,
+    size: int, penalty: float = 1e-3, slope_left: float = 1e-6,
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on sparse rows, by accelerated gradient descent."""
-    total = row_weight.sum()
-    squares = np.bincount(row, weights=value[feature] ** 2, minlength=len(label))
-    rate = 4 / (squares.max(initial=0) + 1 + 4 * penalty)
-    w, bias, w_ahead, bias_ahead = np.zeros(size), 0.0, np.zeros(size), 0.0
-    for step in range(steps):
-        z = np.bincount(row, weights=(w_ahead * value)[feature], minlength=len(label)) + bias_ahead
-        miss = row_weight * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - label) / total
-        slope = np.bincount(feature, weights=miss[row], minlength=size) * value + penalty * w_ahead
-        w_new, bias_new = w_ahead - rate * slope, bias_ahead - rate * miss.sum()
-        pull = step / (step + 3)
-        w_ahead, bias_ahead = w_new + pull * (w_new - w), bias_new + pull * (bias_new - bias)
-        w, bias = w_new, bias_new
-    return w, bias
+    """Weights and bias of a logistic regression on sparse rows, fitted until no slope exceeds ``slope_left``.
+
+    Each Newton step is solved by conjugate gradients, so rows with many
+    features do not slow down what is learned from the others.
+    """
+    share = row_weight / row_weight.sum()
+    penalties = np.append(np.full(size, penalty), 0.0)
+
+    def scores(w: np.ndarray) -> np.ndarray:
+        return np.bincount(row, weights=(w[:-1] * value)[feature], minlength=len(label)) + w[-1]
+
+    def slopes(miss: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(feature, weights=miss[row], minlength=size) * value, miss.sum())
+
+    def loss(w: np.ndarray, z: np.ndarray) -> float:
+        return share @ (np.logaddexp(0, z) - label * z) + penalties @ w**2 / 2
+
+    w = np.zeros(size + 1)  # the last one is the bias
+    z = scores(w)
+    while True:
+        chance = 1 / (1 + np.exp(-np.clip(z, -700, 700)))
+        slope = slopes(share * (chance - label)) + penalties * w
+        if np.abs(slope).max() <= slope_left:
+            break
+        bend = share * chance * (1 - chance)
+        scale = slopes(bend) * np.append(value, 1.0) + penalties + 1e-12
+        move, rest = np.zeros(size + 1), -slope
+        ahead = rest / scale
+        left, enough = rest @ ahead, min(0.5, np.linalg.norm(slope) ** 0.5) * np.linalg.norm(slope)
+        for _ in range(size + 1):  # exact by then
+            bent = slopes(bend * scores(ahead)) + penalties * ahead
+            length = left / (ahead @ bent)
+            move, rest = move + length * ahead, rest - length * bent
+            if np.linalg.norm(rest) <= enough:
+                break
+            before, left = left, rest @ (rest / scale)
+            ahead = rest / scale + left / before * ahead
+        z_move, now, part = scores(move), loss(w, z), 1.0
+        while part > 1e-9 and loss(w + part * move, z + part * z_move) > now + 1e-4 * part * (slope @ move):
+            part /= 2
+        if part <= 1e-9:  # as low as rounding lets the loss get
+            break
+        w, z = w + part * move, z + part * z_move
+    return w[:-1], float(w[-1])
 
 
 def train(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS, most_features: int = FEATURES) -> Classifier:

@@ -217,6 +217,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert 0 <= scores[1000] == scores[1001] < 0.5
 
 
+def test_a_long_text_does_not_stop_the_fit_early():
+    rng = np.random.default_rng(4)
+    n, size, penalty = 300, 400, 1e-3
+    found = [np.arange(size), *(rng.choice(size, 5, replace=False) for _ in range(n - 1))]
+    row, feature = np.repeat(np.arange(n), [len(f) for f in found]), np.concatenate(found)
+    value, label = rng.normal(0, 3, size), (rng.random(n) < 0.3).astype(float)
+    w, bias = toxicity.fit_logistic(row, feature, value, label, np.ones(n), size, penalty)
+    x = np.zeros((n, size))
+    x[row, feature] = value[feature]
+    miss = (1 / (1 + np.exp(-(x @ w + bias))) - label) / n
+    assert np.abs(x.T @ miss + penalty * w).max() < 1e-5 and abs(miss.sum()) < 1e-5
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(2)
     data = [(i, " ".join(["w"] * rng.randint(0, 40)), ["a", "b", "c", None][min(3, rng.randint(0, 9) // 2)]) for i in range(12000)]
