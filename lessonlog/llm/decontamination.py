@@ -20,8 +20,6 @@ from lessonlog.llm.words import Words, hashed_words, mixed
 MASKS = ("111111", "1101011", "11010011", "101100101")
 #: Bits of the filter that keeps windows without any benchmark hash from being shuffled.
 FILTER_BITS = 26
-#: In extending a match, a different word weighs against this many equal ones.
-MISMATCH = 2
 
 
 def seeds_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -59,14 +57,20 @@ def _seeds(texts: DataFrame, wanted=None) -> DataFrame:
     return texts.mapInArrow(run, "id long, at long, seed long")
 
 
-def best_overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Start in ``text``, length and equal words of the best match, with word 0 of ``item`` at ``shift``."""
+def longest_overlap(text: np.ndarray, item: np.ndarray, shift: int, percent: int) -> tuple[int, int, int]:
+    """The longest stretch with ``percent`` % of its words equal, with word 0 of ``item`` at ``shift`` of ``text``.
+
+    Returns its start in ``text``, its length and its equal words. Of several,
+    the one with the most equal words counts, then the first.
+    """
     begin, end = max(shift, 0), min(shift + len(item), len(text))
-    equal = text[begin:end] == item[begin - shift : end - shift]
-    sums = np.concatenate(([0], np.cumsum(np.where(equal, 1, -MISMATCH))))
-    last = int(np.argmax(sums - np.minimum.accumulate(sums)))
-    first = int(np.argmin(sums[: last + 1]))
-    return begin + first, last - first, int(equal[first:last].sum())
+    equal = np.concatenate(([0], np.cumsum(text[begin:end] == item[begin - shift : end - shift])))
+    # A stretch qualifies if this sum is at its end no lower than at its start.
+    sums = 100 * equal - percent * np.arange(len(equal))
+    first = np.searchsorted(-np.minimum.accumulate(sums), -sums)
+    length = np.arange(len(equal)) - first
+    last = int(np.lexsort((-(equal - equal[first]), -length))[0])
+    return begin + int(first[last]), int(length[last]), int(equal[last] - equal[first[last]])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: int = 13, percent: int = 80) -> DataFrame:
@@ -102,8 +106,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: int = 13, percent
                 tokens = dict(zip(names, (hashed_words([t], lower=True).hashes for t in names.values())))
                 for hit in found:
                     item = tokens[hit["item_id"]]
-                    start, n, equal = best_overlap(text, item, hit["shift"])
-                    if n >= min(least, len(item)) and equal * 100 >= n * percent:
+                    start, n, equal = longest_overlap(text, item, hit["shift"], percent)
+                    if n >= min(least, len(item)):
                         best[hit["item_id"]] = max(best.get(hit["item_id"], (0, 0, 0)), (n, equal, -start))
                 out += [(doc, item, -start, n, equal) for item, (n, equal, start) in sorted(best.items())]
             columns = list(zip(*out)) or [[]] * 5

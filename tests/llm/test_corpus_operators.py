@@ -258,6 +258,30 @@ def test_benchmark_passages(spark, docs, rows):
     assert got[9000, 1].start in (1, 2) and got[9000, 1].n_equal >= 34
 
 
+def test_short_benchmark_items_with_replaced_words(spark):
+    item = [f"word{i}" for i in range(15)]
+    replaced = [(2,), (1, 13), (2, 12), (1, 7, 13), (2, 3, 12), (1, 2, 12, 13)]  # the last leaves 11 of 15
+    texts = [" ".join("other" if i in gone else w for i, w in enumerate(item)) for gone in replaced]
+    corpus = spark.createDataFrame([(i, f"before {t} after") for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: (r.start, r.n_words, r.n_equal) for r in decontamination.contaminated(corpus, bench).collect()}
+    assert got == {i: (1, 15, 15 - len(replaced[i])) for i in range(5)}
+
+
+def test_longest_overlap():
+    rng = np.random.default_rng(6)
+    for _ in range(300):
+        text, item, shift = rng.integers(0, 2, 30), rng.integers(0, 2, 18), int(rng.integers(-10, 25))
+        stretches = [(0, 0, 0)]
+        for a in range(max(shift, 0), min(shift + 18, 30)):
+            for b in range(a + 1, min(shift + 18, 30) + 1):
+                same = int((text[a:b] == item[a - shift : b - shift]).sum())
+                stretches += [(b - a, same, -a)] if same * 100 >= 80 * (b - a) else []
+        n, same, start = max(stretches)
+        got = decontamination.longest_overlap(text, item, shift, 80)
+        assert got[1:] == (n, same) and (n == 0 or got[0] == -start)
+
+
 def test_identifiers(spark):
     known = [f"please call me at +1 (555) 010-{i}234 today" for i in range(5)]  # made-up numbers
     texts = [*known, "please call me at 555 010 9876 today", "é a.b@c.de_x@y.org 1.2.3.4.5.6.7.8 999.1.1.1", None, "",
