@@ -75,9 +75,9 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log-probability of every document under an n-gram model of the documents that are not held out."""
+    """Log-probability of every document under a model of up to three words in a row, learned from those not held out."""
     held_out = remainder(7) == 2
-    scored = language_model.score_texts(documents(spark, base_dir), ~held_out)
+    scored = language_model.score_texts(documents(spark, base_dir), ~held_out, order=3)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

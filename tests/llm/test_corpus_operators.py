@@ -12,6 +12,7 @@ import math
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -24,6 +25,7 @@ from lessonlog.llm import (
     mixing,
     passage_dedup,
     personal_data,
+    queries,
     similarity_join,
     token_counts,
     toxicity,
@@ -190,6 +192,16 @@ def test_language_model(docs, rows):
         assert math.isclose(r.score, sum(map(math.log10, q)), rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_language_scores_use_two_words_of_context(spark, scratch_dir):
+    # Of these two texts each pair of words is as common, but only one was seen whole.
+    held_out = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    learned = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 != 2][:40]
+    rows = [*zip(held_out, ["d b e", "a b e"]), *((i, "d b e" if n % 2 else "a b c") for n, i in enumerate(learned))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    score = {r.doc_id: r.score for r in queries.language_scores(spark, scratch_dir).collect()}
+    assert score[held_out[0]] > score[held_out[1]] + 0.1
+
+
 def test_token_counts_equal_the_library(docs, rows):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
