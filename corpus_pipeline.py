@@ -1,8 +1,10 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the documents its predecessor kept and returns documents with
-the same columns; the last adds how often to use each one. ``run`` writes
-every stage's result, so a failed run costs one stage.
+the same columns. The first adds ``row_id``, which tells rows apart also where
+``doc_id`` is missing or repeated; the last drops it and adds how often to use
+each document. ``run`` writes every stage's result, so a failed run costs one
+stage and row ids stay as they are.
 """
 
 from __future__ import annotations
@@ -15,16 +17,37 @@ from lessonlog.llm.frames import spare_name, written
 from lessonlog.sources.tables import read_table
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """``docs`` whose doc_id is (left_semi) or is not (left_anti) in ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("other_id")), F.col("doc_id") == F.col("other_id"), how)
+#: Row ids from here on are not ids of documents.
+FIRST_NEW_ID = 1 << 62
+
+
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_id``: the doc_id if no other row has it, else a new number above those."""
+    repeated = docs.groupBy(F.col("doc_id").alias("other_id")).count().where("count > 1 and other_id is not null")
+    # Written first, so that Spark knows how few there are and need not shuffle the texts.
+    repeated = written(repeated.select("other_id"), "repeated-ids")
+    own = F.col("other_id").isNull() & (F.col("doc_id") < FIRST_NEW_ID)
+    row_id = F.when(own, F.col("doc_id")).otherwise(F.monotonically_increasing_id() + FIRST_NEW_ID)
+    joined = docs.join(repeated, F.col("doc_id") == F.col("other_id"), "left")
+    return joined.withColumn("row_id", row_id).drop("other_id")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row id as doc_id, for operators that name rows by it."""
+    return docs.withColumn("doc_id", F.col("row_id")).drop("row_id")
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without those whose row id is a doc_id of ``rows``."""
+    return docs.join(rows.select(F.col("doc_id").alias("other_id")), F.col("row_id") == F.col("other_id"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones does not call toxic."""
     labels = read_table(spark, base_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     score = spare_name(docs, "toxicity")
-    return toxicity.score(docs, toxicity.train(docs, labels), name=score).where(F.col(score) < 0.5).drop(score)
+    classifier = toxicity.train(docs, labels)
+    return toxicity.score(_with_row_ids(docs), classifier, name=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -32,27 +55,27 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
     So one of many copies of a text keeps its lines.
     """
-    cut = line_dedup.drop_repeated_lines(docs.drop("n_chars"), keep_first=True)
+    cut = line_dedup.drop_repeated_lines(docs.drop("n_chars"), keep_first=True, id_col="row_id")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, the one with the smallest id."""
-    groups = similarity_join.near_duplicate_groups(docs, shingle=5, percent=80)
-    return _with_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")), "left_anti")
+    """Of documents that share four fifths of their five-word shingles, the one with the smallest row id."""
+    groups = similarity_join.near_duplicate_groups(_by_row(docs), shingle=5, percent=80)
+    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    leaks = decontamination.contaminated(docs, read_table(spark, base_dir, "benchmark"))
-    return _with_ids(docs, leaks, "left_anti")
+    leaks = decontamination.contaminated(_by_row(docs), read_table(spark, base_dir, "benchmark"))
+    return _without(docs, leaks)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents the mix takes, with ``copies``: how often to use each so that sources meet their weights."""
-    taken = mixing.mix_sources(docs).where("taken > 0")
+    taken = mixing.mix_sources(_by_row(docs)).where("taken > 0")
     copies = taken.select(F.col("doc_id").alias("other_id"), (F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    return docs.join(copies, F.col("doc_id") == F.col("other_id")).drop("other_id")
+    return docs.join(copies, F.col("row_id") == F.col("other_id")).drop("other_id", "row_id")
 
 
 STAGES = [

@@ -30,3 +30,11 @@ def test_one_of_many_copies_stays(spark, scratch_dir):
     got = _pipeline(spark, scratch_dir, [*((i, copied) for i in range(10, 22)), *enumerate(others)])
     assert collections.Counter(r.text for r in got) == collections.Counter([copied, *others])
     assert [r.doc_id for r in got if r.text == copied] == [10]
+
+
+def test_rows_without_an_id_and_repeated_rows(spark, scratch_dir):
+    a, b, c, d, e = texts = _texts(5)
+    rows = [(None, a), (None, b), (7, c), (7, c), (8, d), (8, e), (None, a)]
+    got = _pipeline(spark, scratch_dir, rows)
+    assert collections.Counter(r.text for r in got) == collections.Counter(texts)
+    assert {r.text: r.doc_id for r in got} == {a: None, b: None, c: 7, d: 8, e: 8}
