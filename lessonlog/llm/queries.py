@@ -15,9 +15,11 @@ from lessonlog.llm import (
     mixing,
     passage_dedup,
     personal_data,
+    quality_rules,
     similarity_join,
     token_counts,
     toxicity,
+    vector_codes,
 )
 from lessonlog.sources.tables import read_table, work_dir
 
@@ -110,3 +112,25 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     ]
     base, spans = personal_data.as_text(F.col("base")), personal_data.as_text(F.col("spans"))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts that tell prose from junk for every document, and whether it passes the quality rules.
+
+    ``base_failed`` marks documents of under 50 words and those that repeat most of their phrases.
+    """
+    judged = quality_rules.judge(documents(spark, base_dir))
+    too_poor = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        too_poor.alias("base_failed"), (~too_poor & (F.size("failed") == 0)).alias("kept"), "failed",
+    )
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, what they lose, and how much is lost per label."""
+    codes, books = vector_codes.compress(read_table(spark, base_dir, "embeddings"), keep=("label",))
+    lost = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    text = F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    joined = codes.join(lost, codes["label"].eqNullSafe(lost["of_label"]))
+    return joined.select("vec_id", text.alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
