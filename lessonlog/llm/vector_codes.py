@@ -5,7 +5,8 @@ nearest entry of its position's codebook, which is refined round by round. To
 spare most comparisons, the distance of every part to a few fixed pivots is
 computed once. In a round, the distances of the entries to the same pivots then
 bound from below how far a part is from each entry: the entry of least bound is
-measured first, and of the others only those whose bound is no larger than that.
+measured first, and of the others only those whose bound is no larger than the
+least distance so far.
 """
 
 from __future__ import annotations
@@ -66,20 +67,25 @@ def nearest(points: np.ndarray, known: np.ndarray, entries: np.ndarray, pivots:
     ``known`` are the points' distances to the pivots.
     """
     ours = to_pivots(entries, pivots)
-    bound = np.zeros((len(points), len(entries)), dtype=np.float32)
+    bound = np.zeros((len(entries), len(points)), dtype=np.float32)
     for k in range(len(pivots)):
-        np.maximum(bound, np.abs(known[:, k, None] - ours[:, k]), out=bound)
-    first = bound.argmin(axis=1)
-    best = ((points - entries[first]) ** 2).sum(axis=1)
-    # Distances are rounded to 24 bits; bounds are lowered by more than that can raise them.
-    reach = np.sqrt(best) + 1e-6 * (known.max(axis=1) + ours.max() + 1)
-    row, entry = np.nonzero(bound <= reach[:, None].astype(np.float32))
-    apart = points[row] - entries[entry]
-    measured = np.einsum("ij,ij->i", apart, apart)
-    begins = np.searchsorted(row, np.arange(len(points)))
-    least = np.minimum.reduceat(measured, begins)
-    hits = np.flatnonzero(measured == least[row])
-    return entry[hits[np.searchsorted(row[hits], np.arange(len(points)))]], least
+        np.maximum(bound, np.abs(ours[:, k, None] - known[:, k]), out=bound)
+    code = bound.argmin(axis=0)
+    apart = points - entries[code]
+    best = np.einsum("ij,ij->i", apart, apart)
+    # Distances are rounded to 24 bits; what may still be nearer is taken to reach further than that can matter.
+    slack = 1e-6 * (known.max(axis=1) + ours.max() + 1)
+    reach = (np.sqrt(best) + slack).astype(np.float32)
+    for entry in range(len(entries)):
+        left = np.flatnonzero(bound[entry] <= reach)
+        apart = points[left] - entries[entry]
+        measured = np.einsum("ij,ij->i", apart, apart)
+        least = best[left]
+        better = (measured < least) | ((measured == least) & (entry < code[left]))
+        moved = left[better]
+        code[moved], best[moved] = entry, measured[better]
+        reach[moved] = np.sqrt(best[moved]) + slack[moved]
+    return code, best
 
 
 def _numbers(column: pa.ListArray, *shape: int) -> np.ndarray:
