@@ -14,7 +14,7 @@ from lessonlog.plans.common import behavior, log_lines
 from lessonlog.schema import BEHAVIOR_COLUMNS, EVENT_FIELDS, EVENT_TIME, MAX_EVENT_TIME
 from lessonlog.sources.tables import read_event_log, work_dir, write_lines
 from lessonlog.plans.reports import check_day
-from lessonlog.sources.warehouse import read_back, write_day_partitions
+from lessonlog.sources.warehouse import read_back, replace_partitions, replace_table, write_day_partitions
 
 _SPLIT = "string_split(rtrim(value, chr(9)), chr(9))"
 
@@ -177,20 +177,20 @@ def load_lines(lines: DataFrame, table_path: str, quarantine_path: str, day: str
     """Load raw lines into the day-partitioned behaviour table at ``table_path``.
 
     With ``day`` (yyyyMMdd) only the events of that day are loaded and only its
-    partition is replaced, so late events of other days in the same log leave
-    those days alone. Without it the lines are taken as the whole history and
-    replace the whole table. Valid lines with an unusable event time go to
-    ``quarantine_path``, a folder per log file, which a rerun replaces. The
-    two writes read the input separately, so the input should be a stable
-    table or files.
+    partition is replaced, also when no event of the day is left; late events
+    of other days in the same log leave those days alone. Without it the lines
+    are taken as the whole history and replace the whole table. Valid lines
+    with an unusable event time go to ``quarantine_path``, a folder per log
+    file, which a rerun replaces. The two writes read the input separately, so
+    the input should be a stable table or files.
     """
     events = cleaned_events(lines)
     loaded = events.where("_usable").select(*BEHAVIOR_COLUMNS, "log_file", "line_no")
     if day is None:
         write_day_partitions(loaded, table_path, replace_all=True)
     else:
-        write_day_partitions(loaded.where(F.col("dt") == check_day(day)), table_path)
-    write_day_partitions(events.where(~F.col("_usable")).drop("_usable", "dt"), quarantine_path, "log_file")
+        replace_table(loaded.where(F.col("dt") == check_day(day)).drop("dt"), f"{table_path}/dt={day}")
+    replace_partitions(events.where(~F.col("_usable")).drop("_usable", "dt"), quarantine_path, lines.select("log_file"))
 
 
 def load_behavior_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from lessonlog.functions.dates import parse_day
 from lessonlog.operators.engagement import course_study_counts
 from lessonlog.plans.common import behavior
 from lessonlog.sources.tables import work_dir
-from lessonlog.sources.warehouse import replace_table, write_day_partitions
+from lessonlog.sources.warehouse import empty_partitions, replace_table, write_day_partitions
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -55,6 +55,17 @@ def write_course_report(events: DataFrame, day: str, report_root: str) -> str:
     return path
 
 
+def write_reports(counts: DataFrame, days: DataFrame, report_root: str) -> None:
+    """Write a report per day from ``counts``, and an empty one for the other ``days`` (a column dt)."""
+    counts = counts.persist()
+    try:
+        write_day_partitions(counts, report_table(report_root))
+        silent = days.distinct().join(counts.select("dt"), "dt", "left_anti").collect()
+        empty_partitions(counts.drop("dt"), report_table(report_root), "dt", [r.dt for r in silent])
+    finally:
+        counts.unpersist()
+
+
 def latest_day(spark: SparkSession, base_dir: str) -> str:
     """The newest real yyyyMMdd day partition of the behaviour table."""
     df = behavior(spark, base_dir)
@@ -81,10 +92,7 @@ def course_study_backfill(spark: SparkSession, base_dir: str, report_root: str |
     root = report_root or work_dir(spark, "course_backfill")
     events = behavior(spark, base_dir)
     counts = course_study_counts(events)
-    write_day_partitions(counts, report_table(root))
-    days = events.where(parse_day(F.col("dt")).isNotNull()).select("dt").distinct()
-    for row in days.join(counts.select("dt"), "dt", "left_anti").toLocalIterator():
-        write_course_report(events, row["dt"], root)
+    write_reports(counts, events.where(parse_day(F.col("dt")).isNotNull()).select("dt"), root)
     return spark.read.schema(REPORT_SCHEMA).parquet(report_table(root)).select(*REPORT_SCHEMA.names)
 
 
