@@ -9,6 +9,7 @@ from lessonlog.functions.dates import day_text, local_day, parse_day
 from lessonlog.functions.fields import event_time_value, is_valid_line, nth_field
 from lessonlog.operators.geo import RangeBlocks, with_region
 from lessonlog.operators.predicates import key_is
+from lessonlog.operators.sequences import with_running_last
 from lessonlog.schema import EVENT_KEY, EVENT_TIME, IP, OPEN_DAY_SECONDS
 
 
@@ -68,3 +69,23 @@ def reconcile_order_totals(stored: DataFrame, recount: DataFrame) -> DataFrame:
     j = s.join(r, ["province", "dt"], "full_outer")
     rec = F.coalesce(F.col("recounted"), F.lit(0)).cast("bigint")
     return j.select("province", "dt", "stored_cnt", rec.alias("recounted"), (rec - F.coalesce(F.col("stored_cnt"), F.lit(0))).alias("diff"))
+
+
+def orders_by_last_video(events: DataFrame) -> DataFrame:
+    """video_id, orders, buyers, avg_seconds: completed orders by the video their buyer had started last.
+
+    Of videos started in the same second the largest video_id is taken. Orders
+    of users who had started none are counted under a NULL video_id.
+    """
+    timed = events.where(F.col("event_time").isNotNull())
+    started = F.struct(F.col("event_time").alias("at"), "video_id")
+    starts = timed.where(key_is("startVideo") & (F.col("video_id") > 0)).groupBy("uid", "event_time").agg(F.max("video_id").alias("video_id"))
+    starts = starts.select("uid", "event_time", F.lit(0).alias("orders"), started.alias("start"))
+    orders = timed.where(key_is("completeOrder")).groupBy("uid", "event_time").agg(F.count(F.lit(1)).alias("orders"))
+    both = starts.unionByName(orders, allowMissingColumns=True).withColumn("_hour", F.floor(F.col("event_time") / 3600))
+    # At equal times the row that starts a video, which has no orders, comes first.
+    credited = with_running_last(both, ["uid"], ["event_time", "orders"], "start", "_hour", "last").where("orders > 0")
+    waited = F.col("orders") * (F.col("event_time") - F.col("last.at"))
+    return credited.groupBy(F.col("last.video_id").alias("video_id")).agg(
+        F.sum("orders").alias("orders"), F.countDistinct("uid").alias("buyers"), (F.sum(waited) / F.sum("orders")).alias("avg_seconds")
+    )

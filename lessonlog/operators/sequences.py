@@ -44,6 +44,26 @@ def with_running_last(df: DataFrame, keys: list[str], order: list[str], value: s
     return joined.withColumn(out, F.coalesce(F.col(out), F.col("_carried"))).drop("_carried")
 
 
+def with_running_total(df: DataFrame, keys: list[str], order: str, value: str, chunk: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` up to and with each row of the key; ``order`` must be unique within it."""
+    w = Window.partitionBy(*keys, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn(out, F.sum(value).over(w))
+    totals = df.groupBy(*keys, chunk).agg(F.sum(value).alias("_total"))
+    wk = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*keys, chunk, F.coalesce(F.sum("_total").over(wk), F.lit(0)).alias("_carried"))
+    return local.join(carried, [*keys, chunk]).withColumn(out, F.col(out) + F.col("_carried")).drop("_carried")
+
+
+def with_greatest_before(df: DataFrame, keys: list[str], order: list[str], value: str, chunk: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of the key's earlier rows, NULL for the first; ``order`` must tell rows apart."""
+    w = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn(out, F.max(value).over(w))
+    tops = df.groupBy(*keys, chunk).agg(F.max(value).alias("_top"))
+    wk = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select(*keys, chunk, F.max("_top").over(wk).alias("_carried"))
+    return local.join(carried, [*keys, chunk]).withColumn(out, F.greatest(out, "_carried")).drop("_carried")
+
+
 def with_next(df: DataFrame, keys: list[str], order: list[str], carry: list[str], chunk: str) -> DataFrame:
     """Add ``_next``: a struct of ``carry`` columns of the next row of the key, NULL for the last."""
     w = Window.partitionBy(*keys, chunk).orderBy(*order)

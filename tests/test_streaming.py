@@ -6,6 +6,7 @@ reads one file per trigger, so each file is one micro-batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lessonlog.operators.offsets import first_copies
+from lessonlog.schema import MESSAGE_SCHEMA
 from lessonlog.sources.messages import message_stream
 from lessonlog.sources.serving import SnapshotStore
 from lessonlog.sources.tables import read_table
-from lessonlog.streaming import counts, orders, stateful
+from lessonlog.streaming import counts, drills, orders, stateful
 from lessonlog.streaming.jobs import stream_end_seconds
 from lessonlog.streaming.sessions import drain_sessions
 
@@ -276,3 +278,24 @@ def test_aggregating_streams_keep_state_across_restart(spark, sf001, landed, scr
     for upto in (2, PARTS):
         start(message_stream(spark, stage(landed, upto, land), 1), many, ck).awaitTermination()
     assert rows(many.read(table), cols) == rows(one.read(table), cols)
+
+
+def test_drill_notices_half_a_commit(spark, scratch_dir, monkeypatch):
+    start = {"totals": spark.createDataFrame([], orders.TOTALS_SCHEMA), "offsets": spark.createDataFrame([], orders.OFFSETS_SCHEMA)}
+    ranges = spark.createDataFrame([(0, 2**32 - 1, "CN", "here")], "ip_start long, ip_end long, lang string, region string")
+    line = "\t".join(["1", "ann", "f", "1", "0", "ios", "web", "wifi", "10.0.0.1", "10012345678", "7", "60", "0", "0", "1.0", "completeOrder", "1772600000"])
+    when = dt.datetime(2026, 3, 4, 12)
+    rows = [("user-behavior", p, o, "1", line, when) for p in (0, 1) for o in range(8)]
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    good = drills.restart_order_monitor(messages, ranges, start, f"{scratch_dir}/good", lambda: 1772600000)
+    assert {(r.kind, r.name, r.part, r.value) for r in good.collect()} == {
+        ("total", "here", "2026-03-04", 16), ("offset", "user-behavior", "0", 8), ("offset", "user-behavior", "1", 8),
+    }
+
+    def totals_only(store, tables, meta=None):
+        SnapshotStore.commit(store, {"totals": tables["totals"]})
+        raise drills.BrokenCommit("after the totals, before the offsets")
+
+    monkeypatch.setattr(drills.BreakingStore, "commit", totals_only)
+    with pytest.raises(drills.DrillFailed):
+        drills.restart_order_monitor(messages, ranges, start, f"{scratch_dir}/bad", lambda: 1772600000)
