@@ -7,7 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lessonlog.operators import identity, models
+from lessonlog.operators import identity, models, recommend
 from lessonlog.plans.common import behavior
 from lessonlog.sources.tables import work_dir
 
@@ -29,6 +29,29 @@ def user_segments(spark: SparkSession, base_dir: str, k: int = 5, model_dir: str
     return models.user_segments(behavior(spark, base_dir), root, k)
 
 
+def video_recommendations(spark: SparkSession, base_dir: str, k: int = 10, model_dir: str | None = None) -> DataFrame:
+    """The ``k`` videos each user may want to watch next; saves the model and how well it does.
+
+    The video each user started last is kept from the model. ``metrics`` beside
+    the model has the share of these that were recommended, and the share that
+    recommending the most watched videos to everybody would have found.
+    """
+    root = model_dir or work_dir(spark, "video_recommendations")
+    history, held_out = recommend.hold_out_last(recommend.watch_history(behavior(spark, base_dir)))
+    history.write.mode("overwrite").parquet(f"{root}/history")
+    history = spark.read.parquet(f"{root}/history")
+    recommend.fit(history).save(root)
+    model = recommend.Recommender.load(spark, root)
+    recommend.recommend(history, model, k).write.mode("overwrite").parquet(f"{root}/recommendations")
+    best = spark.read.parquet(f"{root}/recommendations")
+    found = recommend.share_found(best, held_out)
+    plain = recommend.share_found(recommend.most_popular(history, model.popular, k), held_out)
+    metrics = json.dumps({"found": found, "found_by_popularity": plain})
+    spark.createDataFrame([(metrics,)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/metrics")
+    log.info("share of held-out videos recommended: %s, by popularity alone: %s", found, plain)
+    return best
+
+
 def shared_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts linked transitively through shared phones or IP addresses."""
     return identity.shared_identity_groups(behavior(spark, base_dir))
