@@ -282,16 +282,21 @@ def _small_apart():
     return sum(F.bit_count(F.col("s_a")[i].bitwiseXOR(F.col("s_b")[i])) for i in range(SKETCH // 64))
 
 
-def _wide_apart():
-    differ = F.zip_with(_folded("s_a", "s_b"), _folded("s_b", "s_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+def _wide_apart(a: str = "s_a", b: str = "s_b"):
+    differ = F.zip_with(_folded(a, b), _folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     return F.aggregate(differ, F.lit(0), lambda total, n: total + F.coalesce(n, F.lit(0)))
 
 
 def _pairs_left(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Rows (class, other) for the members of a key that are still apart and may be similar by size and sketch."""
-    left = members.join(classes.select("class", F.col("n").alias("n_a"), F.col("sketch").alias("s_a")), "class")
-    right = left.select("key", *(F.col(c).alias(d) for c, d in zip(("class", "label", "n_a", "s_a"), ("other", "apart", "n_b", "s_b"))))
-    alike = _differ_little(_small_apart(), percent)
+    """Rows (class, other) for the members of a key that are still apart and may be similar by size and sketches.
+
+    The small sketches, which say little of large sets, decide whether the wide ones are compared.
+    """
+    facts = classes.select("class", F.col("n").alias("n_a"), F.col("sketch").alias("s_a"), F.col("wide").alias("w_a"))
+    left = members.join(facts, "class")
+    other = {"class": "other", "label": "apart", "n_a": "n_b", "s_a": "s_b", "w_a": "w_b"}
+    right = left.select("key", *(F.col(c).alias(d) for c, d in other.items()))
+    alike = _differ_little(_small_apart(), percent) & _differ_little(_wide_apart("w_a", "w_b"), percent)
     return left.join(right, "key").where((F.col("class") < F.col("other")) & (F.col("label") != F.col("apart")) & alike)
 
 
