@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lessonlog.functions.dates import day_number, utc_day
 from lessonlog.operators.predicates import is_completed_video, key_is
-from lessonlog.operators.sequences import with_next, with_previous, with_running_last
+from lessonlog.operators.sequences import with_greatest_before, with_next, with_previous, with_running_last
 
 HOUR = 3600
 
@@ -91,6 +91,23 @@ def sessions_of(rows: DataFrame, gap: int = 1800, chunk_seconds: int = HOUR) ->
     return rows.join(starts.select("uid", "event_time", "session_start"), ["uid", "event_time"])
 
 
+def merge_sessions(parts: DataFrame, gap: int = 1800, chunk_seconds: int = HOUR) -> DataFrame:
+    """uid, session_start, session_end, events: sessions joined from parts (the same columns) in which they were found.
+
+    Parts no more than ``gap`` seconds apart are one session. However events
+    are dealt out over parts, the result equals the sessions of all events.
+    """
+    parts = parts.groupBy("uid", "session_start").agg(F.max("session_end").alias("session_end"), F.sum("events").alias("events"))
+    parts = parts.withColumn("_chunk", F.floor(F.col("session_start") / chunk_seconds))
+    seen = with_greatest_before(parts, ["uid"], ["session_start"], "session_end", "_chunk", "_reach")
+    is_start = F.col("_reach").isNull() | (F.col("session_start") - F.col("_reach") > gap)
+    marked = seen.withColumn("_start", F.when(is_start, F.col("session_start")))
+    whole = with_running_last(marked, ["uid"], ["session_start"], "_start", "_chunk", "_first")
+    return whole.groupBy("uid", F.col("_first").alias("session_start")).agg(
+        F.max("session_end").alias("session_end"), F.sum("events").alias("events")
+    )
+
+
 def session_summary_daily(sessions: DataFrame) -> DataFrame:
     """day, sessions, users, avg_session_seconds, avg_events: sessions by UTC day of their start."""
     return sessions.groupBy(utc_day(F.col("session_start")).alias("day")).agg(

@@ -41,32 +41,24 @@ def daily_viewers(
     stream: DataFrame, store: SnapshotStore, checkpoint: str, trigger: str | None = "15 seconds",
     topic: str = EVENT_TOPIC, watermark: str | None = None,
 ) -> StreamingQuery:
-    """Start the viewer count: new (dt, uid) pairs of each batch are added to the stored counts.
+    """Start the viewer count in update mode, replacing the stored count of each day that changes.
 
-    The store remembers the last applied batch id, so a replayed batch is not
-    added twice.
+    Counts are absolute, so a replayed batch changes nothing, and after a lost
+    checkpoint reading the stream from its start leads to the same counts.
     """
-    pairs = viewer_pairs(stream, topic, watermark)
+    viewers = viewer_pairs(stream, topic, watermark).groupBy("dt").agg(F.count(F.lit(1)).alias("viewers"))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        applied = store.read("applied").agg(F.max("batch_id")).first()[0]
-        if applied is not None and batch_id <= applied:
-            return
-        new = batch.groupBy("dt").agg(F.count(F.lit(1)).alias("_new"))
-        cur = store.read("viewers")
-        merged = cur.join(new, "dt", "full_outer").select(
-            "dt", (F.coalesce(F.col("viewers"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))).alias("viewers")
-        )
-        applied_df = batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long")
-        store.commit({"viewers": merged, "applied": applied_df})
+        changed = batch.persist()  # used twice, evaluated once
+        store.commit({"viewers": upsert(store.read("viewers"), changed, ["dt"])})
+        changed.unpersist()
 
-    return start(pairs.writeStream.foreachBatch(commit), checkpoint, trigger)
+    return start(viewers.writeStream.outputMode("update").foreachBatch(commit), checkpoint, trigger)
 
 
 def viewers_store(spark, root: str) -> SnapshotStore:
     """Serving store of the daily viewer counts."""
-    applied = T.StructType([T.StructField("batch_id", T.LongType())])
-    return SnapshotStore(spark, root, {"viewers": VIEWERS_SCHEMA, "applied": applied})
+    return SnapshotStore(spark, root, {"viewers": VIEWERS_SCHEMA})
 
 
 def hourly_counts(stream: DataFrame, topic: str = EVENT_TOPIC) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Custom stateful stream operators: retry de-duplication and user sessions.
+"""De-duplication of producer retries with stream state.
 
-Both run per key with ``applyInPandasWithState``: each micro-batch hands the
+``first_copies`` runs per key with ``applyInPandasWithState``: each micro-batch hands the
 new rows of a key to a pandas function together with that key's state, and
 state expires with event-time timeouts, so it stays bounded.
 """
@@ -16,9 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lessonlog.schema import EVENT_TOPIC
-from lessonlog.streaming.events import parsed_messages
-
 # The pandas functions below run in Python workers. Pickling this module's
 # functions by value ships their code with the query, so executors do not need
 # the package installed.
@@ -86,82 +83,3 @@ def first_copies(stream: DataFrame, retention: str = "31 days") -> DataFrame:
     return timed.groupBy(*DEDUP_KEYS).applyInPandasWithState(
         keep_first, DEDUP_OUT, "expires long", "append", GroupStateTimeout.EventTimeTimeout
     )
-
-
-SESSION_OUT = "uid long, session_start long, session_end long, events long, closed boolean"
-
-
-def _merge(intervals: list[tuple[int, int, int]], gap: int) -> list[list[int]]:
-    """Merge (start, end, events) intervals whose distance is at most ``gap`` seconds."""
-    out: list[list[int]] = []
-    for s, e, c in sorted(intervals):
-        if out and s - out[-1][1] <= gap:
-            out[-1][1] = max(out[-1][1], e)
-            out[-1][2] += c
-        else:
-            out.append([s, e, c])
-    return out
-
-
-def _session_frame(rows: list[tuple]) -> pd.DataFrame:
-    """Rows of (uid, start, end, events, closed) as a frame; nullable integers only when needed."""
-    cols = list(zip(*rows))
-    nulls = any(v is None for v in cols[1])
-    ints = [pd.array(c, dtype="Int64") if nulls else list(c) for c in cols[1:4]]
-    return pd.DataFrame(
-        {"uid": list(cols[0]), "session_start": ints[0], "session_end": ints[1], "events": ints[2], "closed": list(cols[4])}
-    )
-
-
-def user_sessions(
-    stream: DataFrame, gap: int = 1800, lateness: str = "3 days", arrival_delay: str = "10 minutes",
-    topic: str = EVENT_TOPIC,
-) -> DataFrame:
-    """Session changes per user: uid, session_start, session_end, events, closed.
-
-    The watermark follows arrival time (``msg_time`` minus ``arrival_delay``),
-    so a future-dated event cannot push it ahead and make good events late.
-    ``lateness`` is how far an event's time may lag its arrival: once the
-    watermark minus ``lateness`` is more than ``gap`` past a session's end, no
-    event can still extend it, so it is emitted once with closed = true and
-    leaves the state; events older than that horizon are dropped. State per
-    user therefore holds only its open sessions. Open sessions are emitted
-    whenever they change, as the user's complete open list; a row with a NULL
-    session_start stands for "no open session". The sink keeps the closed
-    rows and the latest open list per user; together they are the sessions.
-    """
-    lateness_s = _seconds(lateness)
-    events = parsed_messages(stream, topic).where(F.col("uid").isNotNull()).select("uid", "event_time", "msg_time")
-
-    def sessionize(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        uid = int(key[0])
-        open_sessions = [tuple(x) for x in zip(*state.get)] if state.exists else []
-        wm = state.getCurrentWatermarkMs() // 1000
-        horizon = wm - lateness_s if wm > 0 else None
-        if not state.hasTimedOut:
-            for pdf in batches:
-                times = pdf["event_time"]
-                if horizon is not None:
-                    times = times[times >= horizon]
-                open_sessions += [(int(t), int(t), 1) for t in times]
-        merged = _merge(open_sessions, gap)
-        closed = [m for m in merged if horizon is not None and m[1] + gap < horizon]
-        still_open = [m for m in merged if not (horizon is not None and m[1] + gap < horizon)]
-        rows = [(uid, s, e, c, True) for s, e, c in closed]
-        rows += [(uid, s, e, c, False) for s, e, c in still_open] or [(uid, None, None, None, False)]
-        if still_open:
-            state.update(([m[0] for m in still_open], [m[1] for m in still_open], [m[2] for m in still_open]))
-            seal_at = max(m[1] for m in still_open) + gap + lateness_s + 1
-            state.setTimeoutTimestamp(max(seal_at, wm + 1) * 1000)
-        else:
-            state.remove()
-        yield _session_frame(rows)
-
-    return (
-        events.withWatermark("msg_time", arrival_delay)
-        .groupBy("uid")
-        .applyInPandasWithState(
-            sessionize, SESSION_OUT, "starts array<long>, ends array<long>, counts array<long>", "update",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )

@@ -18,9 +18,10 @@ from lessonlog.schema import MESSAGE_SCHEMA
 from lessonlog.sources.messages import message_stream
 from lessonlog.sources.serving import SnapshotStore
 from lessonlog.sources.tables import read_table
-from lessonlog.streaming import counts, drills, orders, stateful
+from lessonlog.streaming import counts, drills, heavy, jobs, orders, sessions, stateful, unpaid
 from lessonlog.streaming.jobs import stream_end_seconds
-from lessonlog.streaming.sessions import drain_sessions
+from lessonlog.streaming.runner import drain
+from tests.oracle import assert_same_rows, duckdb_result
 
 PARTS = 4
 
@@ -72,7 +73,6 @@ def test_monitor_multi_batch_restart_and_lost_checkpoint(spark, sf001, landed, s
     expected_offsets = rows(one.read("offsets"), ["topic", "part_id", "offset"])
     from lessonlog.plans.messages import STORE_OFFSETS_SQL
     from lessonlog.streaming.jobs import REGIONAL_ORDER_MONITOR_SQL
-    from tests.oracle import assert_same_rows, duckdb_result
 
     assert_same_rows(one.read("offsets").select("topic", "part_id", "offset"), duckdb_result(sf001, STORE_OFFSETS_SQL))
     assert_same_rows(one.read("totals").select("province", "cnt", "dt"), duckdb_result(sf001, REGIONAL_ORDER_MONITOR_SQL))
@@ -157,7 +157,6 @@ def test_dedup_across_batches(spark, sf001, landed, scratch_dir, operator):
 def test_first_arrival_dedup_on_odd_messages_in_arrival_order(spark, data_root, scratch_dir):
     # The odd table's rows are scrambled; a stream delivers each partition in arrival order.
     from lessonlog.streaming.jobs import STREAM_DEDUP_MESSAGES_SQL
-    from tests.oracle import assert_same_rows, duckdb_result
 
     base = os.path.join(data_root, "odd")
     landed = os.path.join(scratch_dir, "landed")
@@ -180,49 +179,37 @@ def test_exact_dedup_with_out_of_order_delivery(spark, data_root, scratch_dir):
     assert got == rows(first_copies(read_table(spark, base, "behavior_messages")), ["topic", "part_id", "msg_offset"])
 
 
-def test_sessions_across_batches(spark, sf001, landed, scratch_dir):
-    src = message_stream(spark, stage(landed, PARTS, os.path.join(scratch_dir, "land")), 1)
-    got = drain_sessions(stateful.user_sessions(src, lateness="3650 days"), os.path.join(scratch_dir, "s"))
-    one = drain_sessions(stateful.user_sessions(message_stream(spark, stage(landed, PARTS, os.path.join(scratch_dir, "l2")))),
-                         os.path.join(scratch_dir, "s2"))
-    assert rows(got, ["uid", "session_start", "session_end", "events"]) == rows(one, ["uid", "session_start", "session_end", "events"])
-
-
-def test_sessions_are_sealed_and_state_shrinks(spark, scratch_dir):
-    # Made-up messages: user 1 has events at 0 and 1000 s, then the arrival clock moves four days on.
-    def msg(off, uid, t, arrival):
-        fields = [str(uid), "u", "F", "1", "0", "ios", "auto", "4G", "1.1.1.1", "1", "0", "0", "0", "0", "1.0", "startApp", str(t)]
-        return ("user-behavior", 0, off, str(uid), "\t".join(fields), arrival)
-
-    import datetime as dt
-
-    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    batches = [
-        [msg(0, 1, 1704067200, base), msg(1, 1, 1704068200, base)],
-        [msg(2, 2, 1704067200 + 4 * 86400, base + dt.timedelta(days=4))],
-        [msg(3, 2, 1704067200 + 8 * 86400, base + dt.timedelta(days=8))],
-    ]
+def _batches(spark, landed, scratch_dir, run):
+    """Run a stream job one file at a time with a stop after the first file, then again from a lost checkpoint."""
     land = os.path.join(scratch_dir, "land")
-    os.makedirs(land)
-    from lessonlog.schema import MESSAGE_SCHEMA
-
-    for i, b in enumerate(batches):
-        path = os.path.join(scratch_dir, f"b{i}")
-        spark.createDataFrame(b, MESSAGE_SCHEMA).coalesce(1).write.parquet(path)
-        f = next(os.path.join(path, x) for x in os.listdir(path) if x.endswith(".parquet"))
-        dst = os.path.join(land, f"m{i}.parquet")
-        os.link(f, dst)
-        os.utime(dst, (1_000_000 + i, 1_000_000 + i))
-    changes = stateful.user_sessions(message_stream(spark, land, 1), lateness="1 days")
-    got = drain_sessions(changes, os.path.join(scratch_dir, "s"))
-    assert rows(got, ["uid", "session_start", "session_end", "events"]) == [
-        (1, 1704067200, 1704068200, 2), (2, 1704067200 + 4 * 86400, 1704067200 + 4 * 86400, 1),
-        (2, 1704067200 + 8 * 86400, 1704067200 + 8 * 86400, 1),
-    ]
-    # Each batch uses the watermark of the batches before it: by the third batch,
-    # user 1's session lies beyond the horizon and has left the state as closed.
-    closed = spark.read.parquet(os.path.join(scratch_dir, "s", "closed", "*")).collect()
-    assert [(r.uid, r.session_start) for r in closed] == [(1, 1704067200)]
+    for upto, checkpoint in ((1, "a"), (PARTS, "a"), (PARTS, "b")):
+        run(message_stream(spark, stage(landed, upto, land), 1), os.path.join(scratch_dir, checkpoint)).awaitTermination()
+
+
+def test_sessions_across_batches(spark, sf001, landed, scratch_dir):
+    root = os.path.join(scratch_dir, "sessions")
+    _batches(spark, landed, scratch_dir, lambda s, checkpoint: sessions.watch_sessions(s, root, checkpoint, None))
+    assert_same_rows(sessions.current_sessions(spark, root), duckdb_result(sf001, jobs.STREAM_USER_SESSIONS_SQL))
+
+
+def test_heavy_accounts_across_batches(spark, sf001, landed, scratch_dir):
+    store = heavy.accounts_store(spark, os.path.join(scratch_dir, "store"))
+    _batches(spark, landed, scratch_dir, lambda s, checkpoint: heavy.watch_accounts(s, store, checkpoint, None))
+    assert_same_rows(heavy.heavy_accounts(store), duckdb_result(sf001, jobs.LIVE_HEAVY_ACCOUNTS_SQL))
+
+
+def test_daily_viewers_after_a_lost_checkpoint(spark, sf001, landed, scratch_dir):
+    store = counts.viewers_store(spark, os.path.join(scratch_dir, "store"))
+    _batches(spark, landed, scratch_dir, lambda s, checkpoint: counts.daily_viewers(s, store, checkpoint, None))
+    assert_same_rows(store.read("viewers"), duckdb_result(sf001, jobs.STREAM_DAILY_VIEWERS_SQL))
+
+
+def test_unpaid_visits_are_reported_once_across_batches(spark, sf001, landed, scratch_dir):
+    land, out = os.path.join(scratch_dir, "land"), os.path.join(scratch_dir, "out")
+    for upto in (1, PARTS, PARTS):
+        visits = unpaid.unpaid_visits(message_stream(spark, stage(landed, upto, land), 1))
+        drain(visits.writeStream.format("parquet").option("path", out), os.path.join(scratch_dir, "checkpoint"))
+    assert_same_rows(spark.read.schema(visits.schema).parquet(out), duckdb_result(sf001, jobs.LIVE_UNPAID_ORDERS_SQL))
 
 
 @pytest.mark.parametrize("kind", ["enriched", "cleaned"])
