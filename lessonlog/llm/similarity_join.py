@@ -359,9 +359,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     groups = classes.select("class", F.col("class").alias("label"))
     edges = None
     for turn in range(PIVOTS + 1):
-        members = written(found.join(groups, "class"), "members")
+        # The member that shares most keys with others lies in the middle of its group and links most of it.
+        shared = found.groupBy("class").agg(F.count(F.lit(1)).alias("shared"))
+        members = written(found.join(groups.join(shared, "class"), "class"), "members")
         discard(found)
-        pivot = F.min_by(F.struct("class", "label"), F.xxhash64("class", F.lit(turn)))
+        pivot = F.max_by(F.struct("class", "label"), F.struct("shared", F.xxhash64("class", F.lit(turn))))
         pivots = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), pivot.alias("pivot"))
         pivots = written(pivots.where("low < high").select("key", "pivot"), "open-groups")
         both = members.join(pivots, "key").where(F.col("class") != F.col("pivot.class"))
