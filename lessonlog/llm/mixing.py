@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
@@ -114,14 +114,14 @@ def balanced_sample(units: DataFrame, most_units: int, seed: int = 0) -> DataFra
     layout = "doc_id long, source_nr int, size long, chance double"
 
     def flight(last: bool, nth: int):
-        def decide(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        def decide(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
             # Large documents first, so that what stays undecided is small.
-            rows = rows.sort_values(["size", "place", "doc_id"], ascending=[False, True, True])
-            draws = np.random.default_rng([seed, nth, *map(int, key)])
-            size = rows["size"].to_numpy(np.float64)
-            chance = fly(rows["chance"].to_numpy(np.float64), size, draws)
+            rows = rows.sort_by([("size", "descending"), ("place", "ascending"), ("doc_id", "ascending")])
+            draws = np.random.default_rng([seed, nth, *(k.as_py() for k in key)])
+            size = rows["size"].to_numpy().astype(np.float64)
+            chance = fly(rows["chance"].to_numpy(), size, draws)
             chance = land(chance, size, draws) if last else chance
-            return rows.assign(chance=chance)[["doc_id", "source_nr", "size", "chance"]]
+            return rows.select(["doc_id", "source_nr", "size"]).append_column("chance", pa.array(chance, pa.float64()))
 
         return decide
 
@@ -130,7 +130,7 @@ def balanced_sample(units: DataFrame, most_units: int, seed: int = 0) -> DataFra
         groups = math.ceil(most_units / GROUP)
         place = F.xxhash64("doc_id", F.lit(seed + nth))
         placed = units.withColumn("place", place).withColumn("group", F.pmod("place", F.lit(max(groups, 1))))
-        flown = placed.groupBy("source_nr", "group").applyInPandas(flight(groups <= 1, nth), layout)
+        flown = placed.groupBy("source_nr", "group").applyInArrow(flight(groups <= 1, nth), layout)
         flown = written(flown, "cube-flight")
         settled = flown.where(F.col("chance").isin(0.0, 1.0))
         decided = settled if decided is None else decided.unionByName(settled)
