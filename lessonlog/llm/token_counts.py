@@ -3,13 +3,17 @@
 Texts are cut into pre-tokens by the vocabulary's pattern. The pre-tokens not
 met before are laid out as one ragged array of symbols, and in every step each
 of them merges its pair of lowest rank, all in the same few array operations.
-What is left when no pair can merge are the tokens.
+What is left when no pair can merge are the tokens. A very long pre-token, such
+as a text without spaces, would need as many steps as it has merges; it takes
+its pairs from a queue ordered by rank instead.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,9 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Pre-tokens whose count a task remembers; only speed depends on it.
 REMEMBERED = 300_000
 
+#: Pre-tokens of more bytes merge through a queue; only speed depends on it.
+LONG_WORD = 256
+
 
 def _byte_letters() -> list[str]:
     """The letter that stands for each byte: itself if printable, else the next one from 256 on."""
@@ -62,6 +69,40 @@ class Merges:
         at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
         return np.where(self.keys[at] == pairs, self.order[at], len(self.keys))
 
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        """Rank by pair of symbols, for single lookups."""
+        return dict(zip(self.keys.tolist(), self.order.tolist()))
+
+    def count_long(self, word: bytes) -> int:
+        """Number of tokens of one word, in time that grows little faster than its length."""
+        symbols = self.byte_ids[np.frombuffer(word, dtype=np.uint8)]
+        rank, end, tokens = self.ranks(symbols[:-1] * self.size + symbols[1:]), len(word), len(word)
+        at = np.flatnonzero(rank < len(self.keys))
+        # An entry is rank * end + place: the lowest rank comes first, and of equal ones the leftmost.
+        queue = (rank[at] * end + at).tolist()
+        heapify(queue)
+        symbols, before, after = symbols.tolist(), list(range(-1, end - 1)), list(range(1, end + 1))
+
+        def pair_rank(left: int, right: int) -> int | None:
+            return self.rank_of.get(symbols[left] * self.size + symbols[right]) if left >= 0 and right < end else None
+
+        while queue:
+            rank, left = divmod(heappop(queue), end)
+            right = after[left]
+            if symbols[left] is None or pair_rank(left, right) != rank:
+                continue  # One of the two has merged with another neighbour since.
+            symbols[left], symbols[right] = int(self.result[rank]), None
+            after[left] = after[right]
+            if after[left] < end:
+                before[after[left]] = left
+            tokens -= 1
+            for a, b in ((before[left], left), (left, after[left])):
+                rank = pair_rank(a, b)
+                if rank is not None:
+                    heappush(queue, rank * end + a)
+        return tokens
+
     def counts(self, words: list[bytes]) -> np.ndarray:
         """Number of tokens of each word."""
         out = np.array([len(w) for w in words], dtype=np.int64)
@@ -102,8 +143,10 @@ def counter(merges: Merges):
             found.append((len(parts) - 1, [w for part in parts for w in cut(part)]))
         if len(known) > REMEMBERED:
             known.clear()
-        new = list(set().union(*(words for _, words in found)) - known.keys())
-        known.update(zip(new, merges.counts([w.encode() for w in new]).tolist()))
+        new = {w: w.encode() for w in set().union(*(words for _, words in found)) - known.keys()}
+        short = {w: data for w, data in new.items() if len(data) <= LONG_WORD}
+        known.update(zip(short, merges.counts(list(short.values())).tolist()))
+        known.update((w, merges.count_long(data)) for w, data in new.items() if len(data) > LONG_WORD)
         return [n + sum(map(known.__getitem__, words)) for n, words in found]
 
     return count
