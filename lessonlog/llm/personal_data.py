@@ -11,6 +11,8 @@ number without its country code. Everything runs as Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+(?:\x20[().-]*+[0-9][0-9().-]*+(?![^\x20\x09-\x0D.,;]))*+"
 #: Characters before a candidate in which its context is looked for.
 CONTEXT = 60
+#: Matches of one text that are handled together; only speed depends on it.
+CHUNK = 256
 
 ROUNDS = 3
 #: A pattern marks new identifiers if it has introduced so many different known ones, and this share of all is known.
@@ -39,23 +43,70 @@ LEAST_SEEDS = 3
 LEAST_SCORE = 0.7
 
 
+def _given(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _chunks(items: Column) -> Column:
+    """An array cut into arrays of at most ``CHUNK`` items; an empty one gives one empty chunk."""
+    last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / CHUNK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda nth: F.slice(items, nth * CHUNK + 1, F.lit(CHUNK)))
+
+
 def located(text: Column, pattern: str) -> Column:
     """The matches of ``pattern`` as structs (start, end, value, before), counted in characters.
 
     ``before`` is the end of the text between this match and the one before.
+    Places are first counted within chunks of matches, then moved by where each
+    chunk starts, since adding to an array copies it.
     """
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
+    pairs = _given(
+        values, lambda v: F.zip_with(F.slice(gaps, F.lit(1), F.size(v)), v, lambda g, one: F.struct(g.alias("gap"), one.alias("value")))
+    )
     empty = F.expr("cast(array() as array<struct<start: int, end: int, value: string, before: string>>)")
 
+    def match(start: Column, end: Column, value: Column, before: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"), before.alias("before"))
+
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        before = F.right(pair["gap"], F.lit(CONTEXT))
-        one = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
+        one = match(start, end, pair["value"], F.right(pair["gap"], F.lit(CONTEXT)))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda s: s["found"])
+    def counted(chunk: Column) -> Column:
+        return F.aggregate(chunk, F.struct(F.lit(0).alias("at"), empty.alias("found")), step)
+
+    def begins(chunks: Column) -> Column:
+        return F.aggregate(chunks, F.array(F.lit(0)), lambda ends, c: F.concat(ends, F.array(F.element_at(ends, -1) + c["at"])))
+
+    def moved(chunk: Column, by: Column) -> Column:
+        return F.transform(chunk["found"], lambda m: match(m["start"] + by, m["end"] + by, m["value"], m["before"]))
+
+    chunks = _given(pairs, lambda p: F.transform(_chunks(p), counted))
+    return _given(chunks, lambda c: F.flatten(F.zip_with(c, F.slice(begins(c), F.lit(1), F.size(c)), moved)))
+
+
+def with_rank(strings: Column, spans: Column) -> Column:
+    """``strings`` of ``located`` with the rank of the first of ``spans`` that each overlaps, null if none does.
+
+    Each chunk of strings first picks the spans near it.
+    """
+
+    def ranked(chunk: Column, near: Column) -> Column:
+        def one(s: Column) -> Column:
+            first = F.get(F.filter(near, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])), F.lit(0))
+            return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["before"].alias("before"), first["rank"].alias("rank"))
+
+        return F.transform(chunk, one)
+
+    def near(chunk: Column) -> Column:
+        begin, end = F.get(chunk, F.lit(0))["start"], F.get(chunk, F.size(chunk) - 1)["end"]
+        return F.filter(spans, lambda b: (b["start"] < end) & (b["end"] > begin))
+
+    return F.flatten(F.transform(_chunks(strings), lambda chunk: _given(near(chunk), lambda n: ranked(chunk, n))))
 
 
 def digits(value: Column) -> Column:
@@ -154,13 +205,13 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     strings = F.when(text.rlike("[0-9@]"), located(text, CANDIDATE))
-    found = written(id_and_text(docs).select("doc_id", strict_spans(text).alias("base"), strings.alias("strings")), "identifiers")
-    one = found.where(F.size("strings") > 0).select("doc_id", "base", F.inline("strings"))
-    inside = F.filter("base", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
+    matches = id_and_text(docs).select("doc_id", strict_spans(text).alias("base"), strings.alias("strings"))
+    found = written(matches.withColumn("strings", with_rank(F.col("strings"), F.col("base"))), "identifiers")
+    one = found.where(F.size("strings") > 0).select("doc_id", F.inline("strings"))
     words = F.split(F.trim(F.lower(F.regexp_replace("before", r"[^\p{L}\p{N}]+", " "))), " ")
     last = [F.array_join(F.slice(words, -n, n), " ") for n in (1, 2, 3)]
     patterns = F.array(*[F.when((F.size(words) >= n) & (F.element_at(words, 1) != ""), p) for n, p in enumerate(last, 1)])
-    one = one.select("doc_id", "start", "end", "value", F.get(inside, F.lit(0))["rank"].alias("rank"), F.array_compact(patterns).alias("patterns"))
+    one = one.select("doc_id", "start", "end", "value", "rank", F.array_compact(patterns).alias("patterns"))
     rules = reliable_patterns(one)
     new = (
         one.where("rank is null")
