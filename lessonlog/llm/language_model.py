@@ -3,8 +3,8 @@
 The model is a backoff automaton. A state is a history of words seen in
 training; it has an arc for each word seen after it and a failure arc to the
 next shorter history, taken for other words. A text is scored in one pass from
-left to right: at each word the state reached by the words before it gives
-the arc's probability.
+left to right that carries the state: each word follows failure arcs until
+there is an arc for it, and the weights on the way add up to its log-probability.
 
 No task or machine holds the whole automaton. Texts are encoded in blocks.
 Each block asks for the counts of just the n-grams in it, the n-grams are
@@ -14,6 +14,8 @@ part of the automaton back.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -30,6 +32,8 @@ END = np.uint64(1)
 BLOCK_BYTES = 12 << 20
 #: Distinct n-grams of all blocks that one task sums, about.
 PART_KEYS = 2_500_000
+#: Tokens of a text that are read one after another; pieces of this length are read side by side.
+PIECE = 256
 
 _BLOCK = "block string, tokens long, ids array<long>, training array<boolean>, offsets array<long>, vocab binary, codes binary"
 
@@ -114,33 +118,86 @@ def sum_counts(rows: pa.Table) -> pa.Table:
     )
 
 
-def traverse(block: dict, totals: list[np.ndarray], tokens: int, types: int, prior: float) -> dict[str, np.ndarray]:
-    """Score the texts of one block with its part of the automaton.
+class Arcs(NamedTuple):
+    """The arcs for a word after ``n - 1`` others, as far as a block needs them."""
+
+    #: The arc of each token of the block. As a state, it is the history that ends with this token.
+    of_token: np.ndarray
+    #: Whether training has the arc.
+    exists: np.ndarray
+    #: Log10 probability of each arc.
+    weight: np.ndarray
+    #: Log10 weight of the failure arc of the state that each arc leads to.
+    failure: np.ndarray
+
+
+def automaton(grams, totals: list[np.ndarray], tokens: int, types: int, prior: float) -> list[Arcs]:
+    """The part of the automaton that a block needs: its arcs by number of words.
 
     ``totals[n - 1]`` has the training count of each distinct n-gram of the
     block. A history h with count c(h) gives word w the probability
     (c(hw) + prior * p(w)) / (c(h) + prior), where p is that of the next
     shorter history: the failure arc weighs prior / (c(h) + prior).
     """
+    out, chance, before, counts = [], None, None, None
+    for (_, at, _), total in zip(grams, totals):
+        at = at.astype(np.int32)
+        if chance is None:
+            chance = (total + 1) / (tokens + types + 1)
+        else:
+            shorter, history = np.zeros((2, len(total)), dtype=np.int32)
+            shorter[at], history[at[1:]] = before, before[:-1]
+            chance = (total + prior * chance[shorter]) / (counts[history] + prior)
+        out.append(Arcs(at, total > 0, np.log10(chance), np.log10(prior / (total + prior))))
+        before, counts = at, total
+    return out
+
+
+def traverse(arcs: list[Arcs], offsets: np.ndarray) -> np.ndarray:
+    """Log10 probability of every token, reading each text from left to right.
+
+    Long texts are read in pieces side by side. A state knows at most the last
+    ``len(arcs) - 1`` words, so a piece that first reads these reaches the state
+    in which the piece before it ends.
+    """
+    most = len(arcs) - 1
+    pieces = -(-np.diff(offsets) // PIECE)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    text = np.repeat(offsets[:-1], pieces)
+    begin, end = text + PIECE * nth, np.minimum(text + PIECE * (nth + 1), np.repeat(offsets[1:], pieces))
+    first = np.maximum(begin - most, text)
+    state = np.zeros(len(begin), dtype=np.int64)  # words of the history that each piece is in
+    out = np.zeros(offsets[-1])
+    for step in range(PIECE + most):
+        live = np.flatnonzero(first + step < end)
+        at, known, weight = first[live] + step, state[live], np.zeros(len(live))
+        for n in range(most, -1, -1):
+            here = np.flatnonzero(known == n)
+            arc = arcs[n].of_token[at[here]]
+            exists = arcs[n].exists[arc]
+            taken = exists if n else np.ones(len(here), dtype=bool)  # The empty history has an arc for every word.
+            weight[here[taken]] += arcs[n].weight[arc[taken]]
+            state[live[here[taken]]] = np.where(exists[taken], min(n + 1, most), 0)
+            failed = here[~taken]
+            if len(failed):
+                weight[failed] += arcs[n - 1].failure[arcs[n - 1].of_token[at[failed] - 1]]
+                known[failed] = n - 1
+        inside = at >= begin[live]
+        out[at[inside]] = weight[inside]
+    return out
+
+
+def score_block(block: dict, totals: list[np.ndarray], tokens: int, types: int, prior: float) -> dict[str, np.ndarray]:
+    """Token counts and scores of the texts of one block."""
     offsets = np.array(block["offsets"])
     grams = ngrams(unpack_sorted(block["vocab"]), unpack(block["codes"], np.uint32), offsets, len(totals))
-    chance, state = None, None
-    for (_, at, whole), total in zip(grams, totals):
-        seen = total[at]
-        if state is None:
-            known = seen > 0
-            chance = (seen + 1) / (tokens + types + 1)
-            base = np.log10(chance)
-        else:
-            reached = np.concatenate((state[:1], state[:-1]))
-            chance = np.where(whole, (seen + prior * chance) / (reached + prior), chance)
-        state = seen
-    begin = offsets[:-1]
+    arcs = automaton(grams, totals, tokens, types, prior)
+    words, begin = arcs[0], offsets[:-1]
     return {
         "n_tokens": np.diff(offsets),
-        "n_known": np.add.reduceat(known.astype(np.int64), begin),
-        "base_score": np.add.reduceat(base, begin),
-        "score": np.add.reduceat(np.log10(chance), begin),
+        "n_known": np.add.reduceat(words.exists[words.of_token].astype(np.int64), begin),
+        "base_score": np.add.reduceat(words.weight[words.of_token], begin),
+        "score": np.add.reduceat(traverse(arcs, offsets), begin),
     }
 
 
@@ -165,18 +222,18 @@ def score_texts(docs: DataFrame, training, order: int = 2, prior: float = 50.0)
     learned = counted.where(F.col("n") == 1).agg(F.sum("tokens"), F.sum("types")).first()
     train_tokens, types = (int(x or 0) for x in learned)
 
-    def score_block(block: pa.Table, counts: pa.Table) -> pa.Table:
+    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         found = counts.sort_by([("n", "ascending"), ("part", "ascending")])
         n = found["n"].to_numpy()
         blobs = found["totals"].to_pylist()
         totals = [np.concatenate([unpack(b, np.int64) for b, m in zip(blobs, n) if m == k]) for k in range(1, order + 1)]
-        scored = traverse(row, totals, train_tokens, types, prior)
+        scored = score_block(row, totals, train_tokens, types, prior)
         return pa.table(
             {"doc_id": pa.array(row["ids"], pa.int64()), "training": row["training"]}
             | {k: pa.array(v) for k, v in scored.items()}
         )
 
     layout = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
-    scored = blocks.groupBy("block").cogroup(counted.drop("tokens", "types").groupBy("block")).applyInArrow(score_block, layout)
+    scored = blocks.groupBy("block").cogroup(counted.drop("tokens", "types").groupBy("block")).applyInArrow(score, layout)
     return scored.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
