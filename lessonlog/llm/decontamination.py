@@ -20,6 +20,8 @@ from lessonlog.llm.words import Words, hashed_words, mixed
 MASKS = ("111111", "1101011", "11010011", "101100101")
 #: Bits of the filter that keeps windows without any benchmark hash from being shuffled.
 FILTER_BITS = 26
+#: Benchmark items, about, that one row with a document's text carries for comparison.
+ITEMS_AT_ONCE = 1000
 
 
 def seeds_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +75,17 @@ def longest_overlap(text: np.ndarray, item: np.ndarray, shift: int, percent: int
     return begin + int(first[last]), int(length[last]), int(equal[last] - equal[first[last]])
 
 
+def seed_filter(seeds: DataFrame) -> np.ndarray:
+    """Which leading ``FILTER_BITS`` bits of a seed occur in ``seeds``, as packed bits: 8 MB, however many seeds there are."""
+    slot = F.shiftrightunsigned("seed", 64 - FILTER_BITS) + 1  # Spark's bitmaps number their bits from 1.
+    maps = seeds.groupBy(F.bitmap_bucket_number(slot).alias("nr")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    out = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
+    for row in maps.toLocalIterator():
+        bits = np.frombuffer(row.bits, dtype=np.uint8)
+        out[(row.nr - 1) * len(bits) : row.nr * len(bits)] = bits
+    return out
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: int = 13, percent: int = 80) -> DataFrame:
     """Every pair of a document and a benchmark item (item_id, text) that share a passage.
 
@@ -86,29 +99,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: int = 13, percent
     items = written(id_and_text(benchmark, "item_id").toDF("id", "text").where("id is not null").distinct(), "benchmark")
     texts = id_and_text(docs).toDF("id", "text").where("id is not null")
     seeds = written(_seeds(items), "benchmark-seeds")
-    slots = seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("slot")).distinct()
-    wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
-    wanted[slots.toArrow()["slot"].to_numpy()] = True  # at most as many rows as the filter has bits
-    wanted = spark.sparkContext.broadcast(np.packbits(wanted, bitorder="little"))
+    wanted = spark.sparkContext.broadcast(seed_filter(seeds))
     hits = _seeds(texts, wanted).alias("d").join(seeds.alias("b"), "seed")
     shifts = hits.select("d.id", F.col("b.id").alias("item_id"), (F.col("d.at") - F.col("b.at")).alias("shift")).distinct()
     shifts = written(shifts, "benchmark-hits")
 
-    candidates = shifts.join(items.withColumnRenamed("id", "item_id").withColumnRenamed("text", "item"), "item_id")
-    candidates = candidates.groupBy("id").agg(F.collect_list(F.struct("item_id", "shift", "item")).alias("hits"))
+    # Each item's text once a document, and a share of a large benchmark's items per row.
+    pairs = shifts.groupBy("id", "item_id").agg(F.collect_list("shift").alias("shifts"))
+    candidates = pairs.join(items.toDF("item_id", "item"), "item_id")
+    share = F.pmod(F.xxhash64("item_id"), F.lit(-(-items.count() // ITEMS_AT_ONCE) or 1))
+    candidates = candidates.groupBy("id", share.alias("share")).agg(F.collect_list(F.struct("item_id", "shifts", "item")).alias("hits"))
 
     def verify(batches):
         for rows in slices(batches):
             words, out = hashed_words(rows["text"].to_pylist(), lower=True), []
             for nr, (doc, found) in enumerate(zip(rows["id"].to_pylist(), rows["hits"].to_pylist())):
                 text, best = words.hashes[words.offsets[nr] : words.offsets[nr + 1]], {}
-                names = {h["item_id"]: h["item"] for h in found}
-                tokens = dict(zip(names, (hashed_words([t], lower=True).hashes for t in names.values())))
                 for hit in found:
-                    item = tokens[hit["item_id"]]
-                    start, n, equal = longest_overlap(text, item, hit["shift"], percent)
-                    if n >= min(least, len(item)):
-                        best[hit["item_id"]] = max(best.get(hit["item_id"], (0, 0, 0)), (n, equal, -start))
+                    item = hashed_words([hit["item"]], lower=True).hashes
+                    for shift in hit["shifts"]:
+                        start, n, equal = longest_overlap(text, item, shift, percent)
+                        if n >= min(least, len(item)):
+                            best[hit["item_id"]] = max(best.get(hit["item_id"], (0, 0, 0)), (n, equal, -start))
                 out += [(doc, item, -start, n, equal) for item, (n, equal, start) in sorted(best.items())]
             columns = list(zip(*out)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names_out)
