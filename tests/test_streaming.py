@@ -18,7 +18,7 @@ from lessonlog.schema import MESSAGE_SCHEMA
 from lessonlog.sources.messages import message_stream
 from lessonlog.sources.serving import SnapshotStore
 from lessonlog.sources.tables import read_table
-from lessonlog.streaming import counts, drills, heavy, jobs, orders, sessions, stateful, unpaid
+from lessonlog.streaming import counts, drills, heavy, jobs, orders, retries, sessions, stateful, unpaid
 from lessonlog.streaming.jobs import stream_end_seconds
 from lessonlog.streaming.runner import drain
 from tests.oracle import assert_same_rows, duckdb_result
@@ -192,6 +192,15 @@ def test_sessions_across_batches(spark, sf001, landed, scratch_dir):
     assert_same_rows(sessions.current_sessions(spark, root), duckdb_result(sf001, jobs.STREAM_USER_SESSIONS_SQL))
 
 
+@pytest.mark.parametrize("memory_hours", [0, 24 * 31])
+def test_retries_across_batches(spark, sf001, landed, scratch_dir, memory_hours):
+    table = os.path.join(scratch_dir, "messages")
+    _batches(spark, landed, scratch_dir, lambda s, checkpoint: retries.drop_retries(s, table, checkpoint, None, memory_hours))
+    assert_same_rows(retries.first_messages(spark, table), duckdb_result(sf001, jobs.STREAM_DEDUP_MESSAGES_SQL))
+    if memory_hours:  # No copy was written twice, also when all batches ran again.
+        assert spark.read.parquet(table).count() == retries.first_messages(spark, table).count()
+
+
 def test_heavy_accounts_across_batches(spark, sf001, landed, scratch_dir):
     store = heavy.accounts_store(spark, os.path.join(scratch_dir, "store"))
     _batches(spark, landed, scratch_dir, lambda s, checkpoint: heavy.watch_accounts(s, store, checkpoint, None))
