@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlog.llm.frames import discard, written
+from lessonlog.sources.tables import discard, written
 
 
 def components(edges: DataFrame) -> DataFrame:

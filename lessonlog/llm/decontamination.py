@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlog.llm.frames import id_and_text, slices, written
+from lessonlog.llm.frames import id_and_text, slices
 from lessonlog.llm.words import Words, hashed_words, mixed
+from lessonlog.sources.tables import written
 
 #: Words that count (1) and that are ignored (0).
 MASKS = ("111111", "1101011", "11010011", "101100101")

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlog.llm.frames import SPACE, id_and_text, written
+from lessonlog.llm.frames import SPACE, id_and_text
+from lessonlog.sources.tables import written
 
 #: One row per document: which document stays for its text. DuckDB, over ``documents``.
 EXACT_DUPLICATES_SQL = r"""

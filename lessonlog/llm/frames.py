@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlog.sources.tables import work_dir
-
 #: ASCII white space between words, as a character class of Java and Python patterns.
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -19,30 +16,6 @@ SPACE = r"[\x20\x09-\x0D]"
 SLICE_BYTES = 4 << 20
 
 
-#: Where the tables lie that ``written`` has made.
-_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-
-
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as Parquet to the shared work folder and read back.
-
-    Cuts lineage: a lost executor costs the tasks it ran, not the steps before.
-    """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
-    _folders[table] = path
-    return table
-
-
-def discard(*tables: DataFrame) -> None:
-    """Delete tables made by ``written``, once all that was built from them is written itself."""
-    for table in tables:
-        spark = table.sparkSession
-        path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
-
-
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the columns ``doc_id`` and ``text``, with a null text as an empty one."""
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))

@@ -22,9 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlog.llm.frames import slices, written
+from lessonlog.llm.frames import slices
 from lessonlog.llm.packed import pack, pack_sorted, part_edges, parts_for, unpack, unpack_sorted
 from lessonlog.llm.words import hashed_words, mixed
+from lessonlog.sources.tables import written
 
 #: The token that ends every text.
 END = np.uint64(1)

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lessonlog.llm.frames import slices, spare_name, written
+from lessonlog.llm.frames import slices, spare_name
+from lessonlog.sources.tables import written
 
 #: One row per document: its lines, how many go, and the digest of what is kept. DuckDB, over ``documents``.
 REPEATED_LINES_SQL = r"""

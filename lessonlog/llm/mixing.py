@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
-from lessonlog.llm.frames import SPACE, written
+from lessonlog.llm.frames import SPACE
+from lessonlog.sources.tables import written
 
 #: Documents that fly together in one group.
 GROUP = 4000

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlog.llm.frames import slices, spare_name, written
+from lessonlog.llm.frames import slices, spare_name
 from lessonlog.llm.words import Words, hashed_words, runs
+from lessonlog.sources.tables import written
 
 def _extreme(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) of every ``width`` neighbours, by doubling."""

@@ -16,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lessonlog.llm.frames import id_and_text, written
+from lessonlog.llm.frames import id_and_text
+from lessonlog.sources.tables import written
 
 KINDS = ("email", "ip", "card", "phone")
 

@@ -30,9 +30,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonlog.llm.components import components
-from lessonlog.llm.frames import discard, id_and_text, slices, written
+from lessonlog.llm.frames import id_and_text, slices
 from lessonlog.llm.packed import pack, pack_sorted, part_edges, parts_for, unpack, unpack_sorted
 from lessonlog.llm.words import hashed_words, mixed, runs
+from lessonlog.sources.tables import discard, written
 
 #: Bands grow by this factor.
 BAND = 1.5

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlog.llm.frames import id_and_text, slices, written
+from lessonlog.llm.frames import id_and_text, slices
+from lessonlog.sources.tables import written
 
 LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 18

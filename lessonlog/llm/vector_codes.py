@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlog.llm.frames import discard, written
+from lessonlog.sources.tables import discard, written
 
 #: Components become whole numbers of this unit's fraction, and are cut at this size, so that doubles hold every distance.
 SCALE, LARGEST = 1024, 1 << 23

@@ -8,8 +8,10 @@ of its identities and then the label of its label (pointer jumping, so long
 chains of linked accounts converge in few rounds). Rounds repeat until no
 label changes. No pair of
 users is ever formed, so a heavily shared identity (one office IP behind
-thousands of accounts) stays one row per account. Labels are checkpointed
-every round to cut lineage.
+thousands of accounts) stays one row per account. Labels are written as a
+table every round: that cuts lineage, and the next round's plan starts from the
+table's real size. A checkpoint hands on its estimated size, and joins multiply
+estimates, so after some rounds these numbers alone fill the driver's memory.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonlog.functions.ipv4 import is_ipv4
-from lessonlog.sources.tables import ensure_checkpoint_dir
+from lessonlog.sources.tables import discard, written
 
 
 def identity_links(df: DataFrame) -> DataFrame:
@@ -36,10 +38,10 @@ def identity_links(df: DataFrame) -> DataFrame:
 
 def shared_identity_groups(df: DataFrame) -> DataFrame:
     """uid, group_id (smallest uid of the group), group_size for groups of two or more users."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = identity_links(df).checkpoint()
-    labels = links.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
+    links = written(identity_links(df), "identity-links")
+    started = written(links.select("uid").distinct().withColumn("label", F.col("uid")), "account-labels")
+    # A compressed table of labels can be small enough for a broadcast, but not its rows in the driver.
+    labels = started.hint("merge")
     while True:
         node_label = links.join(labels, "uid").groupBy("node").agg(F.min("label").alias("nl"))
         offered = links.join(node_label, "node").groupBy("uid").agg(F.min("nl").alias("nl"))
@@ -53,11 +55,13 @@ def shared_identity_groups(df: DataFrame) -> DataFrame:
             "uid", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
         )
         previous = labels.select("uid", F.col("label").alias("_old"))
-        updated = jumped.join(previous, "uid").withColumn("_moved", F.col("label") < F.col("_old")).drop("_old").checkpoint()
-        moved = updated.where("_moved").count()
-        labels = updated.drop("_moved")
-        if moved == 0:
+        moved = jumped.join(previous, "uid").withColumn("_moved", F.col("label") < F.col("_old")).drop("_old")
+        updated = written(moved, "account-labels")
+        discard(started)
+        started, labels = updated, updated.drop("_moved").hint("merge")
+        if updated.where("_moved").isEmpty():
             break
+    discard(links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     out = labels.join(sizes, "label").where(F.col("group_size") >= 2)
     return out.select("uid", F.col("label").alias("group_id"), "group_size")

@@ -141,6 +141,16 @@ def test_identity_groups_long_chain(spark):
     assert got == {1000 - i: (961, 40) for i in range(40)}
 
 
+def test_identity_rounds_do_not_multiply_size_estimates(spark):
+    # Made-up accounts: neighbours in a chain of 40 share a phone or an IP, so labels take several rounds.
+    from lessonlog.operators.identity import shared_identity_groups
+
+    rows = [(i, f"1{i // 2:010d}", f"10.0.0.{(i + 1) // 2}") for i in range(40)]
+    groups = shared_identity_groups(spark.createDataFrame(rows, "uid long, phone string, ip string"))
+    estimate = groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(estimate)) < 1 << 200
+
+
 def test_sample_does_not_depend_on_partitioning(spark, sf001):
     from pyspark.sql import functions as F
 
