@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from lessonlog.functions.fields import field_count
 from lessonlog.schema import BEHAVIOR_SCHEMA
 from lessonlog.sources.serving import SnapshotStore
-from lessonlog.sources.tables import read_table, work_dir
+from lessonlog.sources.tables import read_table, work_dir, written
 from lessonlog.sources.warehouse import empty_partitions, path_exists, read_back, replace_table, write_day_partitions
 
 #: The account of the load tests.
@@ -72,6 +72,8 @@ def mark_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     own = lines.join(gone, number == gone["_uid"], "left").withColumn("_own", F.col("_uid").isNotNull()).drop("_uid")
     tabs = F.length("value") - F.length(F.replace("value", F.lit("\t"), F.lit("")))
     halves = own.where(F.col("_own") & (tabs == 1)).select(F.col("log_file").alias("_file"), (F.col("line_no") + 1).alias("_line")).distinct()
+    # Written first, so that Spark knows how few there are and need not shuffle the log.
+    halves = written(halves, "broken-lines")
     joined = own.join(halves, (F.col("log_file") == F.col("_file")) & (F.col("line_no") == F.col("_line")), "left")
     second = F.col("_file").isNotNull() & F.coalesce(field_count("value") == 16, F.lit(False))
     return joined.withColumn("_erase", F.col("_own") | second).drop("_own", "_file", "_line")
@@ -105,7 +107,7 @@ def finish_erasure(spark: SparkSession, root: str) -> None:
     noted = journal.read("noted").collect()
     for source in sorted({r.source for r in noted}):
         kept, column = read_back(spark, _staged(root, source), SCHEMAS[source]), PARTS[source]
-        write_day_partitions(kept, f"{root}/{source}", column)
+        write_day_partitions(kept, f"{root}/{source}", column, gathered=True)
         filled = {r[0] for r in kept.select(column).distinct().collect()}
         emptied = [r.part for r in noted if r.source == source and r.part not in filled]
         empty_partitions(kept.drop(column), f"{root}/{source}", column, emptied)
@@ -127,7 +129,7 @@ def stage_erasure(spark: SparkSession, root: str, accounts: DataFrame) -> list[t
         removed += [(source, r[column], r.n, r.gone) for r in counts]
         touched = spark.createDataFrame([(r[column],) for r in counts], "_part string")
         kept = marked.where(~F.col("_erase")).drop("_erase").join(F.broadcast(touched), F.col(column).eqNullSafe(F.col("_part")), "left_semi")
-        write_day_partitions(kept, _staged(root, source), column, replace_all=True)
+        write_day_partitions(kept, _staged(root, source), column, replace_all=True, gathered=True)
         staged = read_back(spark, _staged(root, source), SCHEMAS[source])
         if staged.count() != sum(r.n - r.gone for r in counts) or not _MARK[source](staged, accounts).where("_erase").isEmpty():
             raise ErasureIncomplete(f"{source}: the staged parts are not the old ones without the erased rows")
@@ -143,7 +145,9 @@ def erase(spark: SparkSession, root: str, uids: Iterable[int]) -> DataFrame:
     finds nothing. Rows without an account stay.
     """
     finish_erasure(spark, root)
-    removed = stage_erasure(spark, root, spark.createDataFrame([(u,) for u in uids], "uid long"))
+    # Written, so that Spark knows their number: few accounts are sent to the rows, not the rows shuffled to them.
+    accounts = written(spark.createDataFrame([(u,) for u in uids], "uid long"), "accounts")
+    removed = stage_erasure(spark, root, accounts)
     finish_erasure(spark, root)
     return spark.createDataFrame(removed, "source string, part string, rows_before long, rows_erased long")
 

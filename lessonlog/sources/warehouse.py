@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 AT_ONCE = 8
 
 
-def write_day_partitions(df: DataFrame, path: str, partition: str = "dt", replace_all: bool = False) -> None:
+def write_day_partitions(df: DataFrame, path: str, partition: str = "dt", replace_all: bool = False, gathered: bool = False) -> None:
     """Write ``df`` as Parquet partitioned by ``partition``, replacing only the partitions it holds.
 
     Dynamic partition overwrite: rerunning one day replaces that day's folder
@@ -19,10 +19,11 @@ def write_day_partitions(df: DataFrame, path: str, partition: str = "dt", replac
     the partition column, so each task writes one day (adaptive execution
     splits a large day over several tasks and merges small ones) instead of
     every task writing a small file for every day it happens to hold. With
-    ``replace_all`` the partitions that ``df`` lacks go as well.
+    ``replace_all`` the partitions that ``df`` lacks go as well. Rows read from
+    a table with the same partitions are ``gathered`` already and need no shuffle.
     """
     (
-        df.hint("rebalance", partition)
+        (df if gathered else df.hint("rebalance", partition))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(partition)

@@ -65,3 +65,19 @@ def test_a_run_that_breaks_off_is_finished_by_the_next(spark, root, monkeypatch)
     assert erasure.erase(spark, root, []).count() == 0
     assert _left(spark, root) == AFTER
     assert spark.read.schema(BEHAVIOR_SCHEMA).parquet(f"{root}/user_behavior").where("uid = 7").isEmpty()
+
+
+def test_few_accounts_are_sent_to_the_rows(spark, root, monkeypatch):
+    plans = []
+
+    def noting(mark):
+        def run(rows, accounts):
+            marked = mark(rows, accounts)
+            plans.append(marked._jdf.queryExecution().executedPlan().toString())
+            return marked
+
+        return run
+
+    monkeypatch.setattr(erasure, "_MARK", {source: noting(mark) for source, mark in erasure._MARK.items()})
+    erasure.erase(spark, root, [7])
+    assert len(plans) == 4 and not any("SortMergeJoin" in plan for plan in plans)
