@@ -11,6 +11,22 @@ from lessonlog.operators.predicates import flag
 from lessonlog.schema import BEHAVIOR_COLUMNS, JOURNEY_KEYS
 
 
+#: Rows compared in one task, and at most while 200 tasks hold them all. Up to so many Spark writes
+#: a shuffle straight to files; for more it sorts the rows of each file split in memory.
+TOGETHER, MOST_TOGETHER = 100_000, 1_000_000
+
+
+def _equal_rows_together(df: DataFrame) -> DataFrame:
+    """``df`` with equal rows in one partition, and no more rows there than a task holds with ease.
+
+    Rows are shuffled before they are compared. Comparing them in the scan first
+    would hold nearly every row of a file split in memory, for few repeats found.
+    """
+    rows = df.count()
+    parts = max(1, min(rows // TOGETHER, 200), rows // MOST_TOGETHER)
+    return df.repartition(parts, *df.columns)
+
+
 def dedup_behavior_events(df: DataFrame) -> DataFrame:
     """One row per distinct row over all columns; NULL equals NULL."""
     return df.dropDuplicates()
@@ -18,7 +34,7 @@ def dedup_behavior_events(df: DataFrame) -> DataFrame:
 
 def duplicate_event_report(df: DataFrame) -> DataFrame:
     """dt, total_rows, distinct_rows, repeated_rows per day partition."""
-    copies = df.groupBy(*BEHAVIOR_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    copies = _equal_rows_together(df.select(*BEHAVIOR_COLUMNS)).groupBy(*BEHAVIOR_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_day = copies.groupBy("dt").agg(
         F.sum("_n").cast("bigint").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -49,3 +49,9 @@ def test_cleaning_is_narrow(spark, sf0001):
     plan = plan_of(clean_lines(log_lines(spark, sf0001)).coalesce(3))
     assert "Exchange" not in plan
     assert plan.count("split(") == 1
+
+
+def test_rows_are_shuffled_before_they_are_compared(spark, sf001):
+    for query in (quality.duplicate_event_report,):
+        scan = plan_of(query(spark, sf001)).rsplit("Exchange", 1)[1]
+        assert "FileScan" in scan and "Aggregate" not in scan
