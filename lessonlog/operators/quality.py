@@ -29,7 +29,7 @@ def _equal_rows_together(df: DataFrame) -> DataFrame:
 
 def dedup_behavior_events(df: DataFrame) -> DataFrame:
     """One row per distinct row over all columns; NULL equals NULL."""
-    return df.dropDuplicates()
+    return _equal_rows_together(df).dropDuplicates()
 
 
 def duplicate_event_report(df: DataFrame) -> DataFrame:

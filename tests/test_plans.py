@@ -52,6 +52,6 @@ def test_cleaning_is_narrow(spark, sf0001):
 
 
 def test_rows_are_shuffled_before_they_are_compared(spark, sf001):
-    for query in (quality.duplicate_event_report,):
+    for query in (quality.dedup_behavior_events, quality.duplicate_event_report):
         scan = plan_of(query(spark, sf001)).rsplit("Exchange", 1)[1]
         assert "FileScan" in scan and "Aggregate" not in scan
