@@ -336,6 +336,13 @@ def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle: in
     return links
 
 
+def _labelled(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``rows`` with the label of their class, which is its own while no link joins it to others."""
+    if labels is None:
+        return rows.withColumn("label", F.col("class"))
+    return rows.join(labels, "class", "left").withColumn("label", F.coalesce("label", "class"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The group of near duplicates of every document: doc_id, n_shingles, component_id.
 
@@ -357,12 +364,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     parts = parts_for(classes.agg(F.sum("n")).first()[0] or 1, MERGED)
     found = written(_candidates(texts, shingle, percent, parts).distinct(), "candidates")
     found = _rarer_keys(found, classes)
-    groups = classes.select("class", F.col("class").alias("label"))
-    edges = None
+    edges = labels = None
     for turn in range(PIVOTS + 1):
         # The member that shares most keys with others lies in the middle of its group and links most of it.
         shared = found.groupBy("class").agg(F.count(F.lit(1)).alias("shared"))
-        members = written(found.join(groups.join(shared, "class"), "class"), "members")
+        members = written(found.join(_labelled(shared, labels), "class"), "members")
         discard(found)
         pivot = F.max_by(F.struct("class", "label"), F.struct("shared", F.xxhash64("class", F.lit(turn))))
         pivots = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), pivot.alias("pivot"))
@@ -383,11 +389,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
             continue
         edges = new if edges is None else edges.unionByName(new)
         labels = components(edges).withColumnRenamed("node", "class")
-        groups = classes.select("class").join(labels, "class", "left")
-        groups = written(groups.select("class", F.coalesce("label", "class").alias("label")), "groups")
     discard(found)
-    firsts = classes.select("class", "first_id").join(groups, "class")
-    smallest = firsts.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    groups = written(_labelled(classes.select("class", "first_id"), labels), "groups")
+    smallest = groups.groupBy("label").agg(F.min("first_id").alias("component_id"))
     named = written(groups.join(smallest, "label").select("class", "component_id"), "components")
     discard(classes)
     return described.join(named, "class", "left").select(

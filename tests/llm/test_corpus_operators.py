@@ -327,3 +327,25 @@ def test_empty_tables(spark, empty, scratch_dir):
         personal_data.find_identifiers(empty),
     ]
     assert [r.count() for r in results] == [0] * 10
+
+
+def test_near_duplicates_label_all_texts_once(spark, monkeypatch):
+    # Every turn finds links, here those of the first turn again.
+    from lessonlog.llm import similarity_join
+
+    texts = [(i, " ".join(f"w{n}" for n in range(4 * i, 4 * i + 80))) for i in range(9)]
+    purposes, links = [], []
+
+    def noting(df, purpose, write=similarity_join.written):
+        purposes.append(purpose)
+        return write(df, purpose)
+
+    def linked(*args, similar=similarity_join._similar):
+        links.append(links[0] if links else similar(*args))
+        return links[-1]
+
+    monkeypatch.setattr(similarity_join, "written", noting)
+    monkeypatch.setattr(similarity_join, "_similar", linked)
+    groups = similarity_join.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.component_id for r in groups.collect()} == {0}
+    assert len(links) > 1 and purposes.count("groups") == 1
